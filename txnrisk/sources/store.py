@@ -23,6 +23,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def snapshots(spark: SparkSession, root: str) -> list[int]:
     """Numbers of the complete snapshots under ``root``, ascending."""
     fs, p, jvm = _fs(spark, root)
