@@ -11,7 +11,8 @@ buffer. Both break when one customer holds a third of the rows, or when the
    partitions, each of bounded size;
 3. take running sums inside each partition and add the sums of the earlier
    partitions of the same key (a table of at most one row per partition and
-   key, tiny next to the data).
+   key, tiny next to the data). The partition-tagged rows are checkpointed so
+   both uses see one and the same range partitioning.
 
 That yields, for every row, the weight of the rows before it in its key group,
 which exact quantiles, ranked splits and stratified folds are built from.
@@ -24,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.session import shuffle_partitions
+from txnrisk.session import ensure_checkpoint_dir, shuffle_partitions
 
 BEFORE = "_before"
 TOTAL = "_total"
@@ -63,7 +64,12 @@ def rank_within(
     local = Window.partitionBy("_pid", *keys).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    tagged = ranged.withColumn("_local", F.sum("_w").over(local))
+    # The partition ids must be the same in both branches below (the rows and
+    # the per-partition totals). Range bounds are sampled per evaluation, so
+    # the tagged rows are written once to the shared checkpoint folder; a
+    # reliable checkpoint also survives executor loss.
+    ensure_checkpoint_dir(spark)
+    tagged = ranged.withColumn("_local", F.sum("_w").over(local)).checkpoint(eager=True)
 
     blocks = tagged.groupBy("_pid", *keys).agg(F.sum("_w").alias("_block"))
     by_key = Window.partitionBy(*keys)

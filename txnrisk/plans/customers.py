@@ -13,6 +13,83 @@ from txnrisk.sources.tables import read_transactions
 # Snapshot used by the fixed-snapshot RFM job unless the caller gives one.
 DEFAULT_RFM_SNAPSHOT = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
 
+# Reference SQL (DuckDB, tables as views named after them) stating what the
+# jobs below return; the tests compare each job with its statement.
+DAY_MICROS = 86_400_000_000
+
+_RFM_COLUMNS = """
+       count(*) AS Frequency,
+       coalesce(sum(Amount), 0) AS Monetary,
+       coalesce(median(Amount), 0) AS MedianAmt,
+       coalesce(avg(Amount), 0) AS AvgAmt,
+       coalesce(stddev_samp(Amount), 0) AS StdAmt"""
+
+RFM_FEATURES_SQL = f"""
+WITH snap AS (SELECT max(epoch_us(TransactionStartTime)) + {DAY_MICROS} AS s FROM transactions)
+SELECT CustomerId,
+       CAST(coalesce(floor((max(snap.s) - max(epoch_us(TransactionStartTime))) / {DAY_MICROS}), 0) AS INTEGER) AS Recency,
+       {_RFM_COLUMNS}
+FROM transactions, snap
+WHERE CustomerId IS NOT NULL
+GROUP BY CustomerId
+"""
+
+RFM_AT_SNAPSHOT_SQL = f"""
+SELECT CustomerId,
+       CAST(coalesce(floor(({int(DEFAULT_RFM_SNAPSHOT.timestamp()) * 1_000_000}
+                             - max(epoch_us(TransactionStartTime))) / {DAY_MICROS}), 0) AS INTEGER) AS Recency,
+       {_RFM_COLUMNS}
+FROM transactions
+WHERE CustomerId IS NOT NULL
+GROUP BY CustomerId
+"""
+
+CUSTOMER_AMOUNTS_SQL = """
+SELECT CustomerId,
+       coalesce(sum(Amount), 0) AS Total_Amount,
+       coalesce(avg(Amount), 0) AS Avg_Amount,
+       count(Amount) AS Transaction_Count,
+       coalesce(stddev_samp(Amount), 0) AS Std_Amount
+FROM transactions
+WHERE CustomerId IS NOT NULL
+GROUP BY CustomerId
+"""
+
+CUSTOMER_CATEGORY_SHARES_SQL = """
+SELECT CustomerId, ProductCategory, count(*) AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY CustomerId) AS share,
+       coalesce(sum(Amount), 0) AS amount_sum
+FROM transactions
+WHERE CustomerId IS NOT NULL AND ProductCategory IS NOT NULL
+GROUP BY CustomerId, ProductCategory
+"""
+
+CUSTOMER_ACTIVITY_TREND_SQL = f"""
+WITH d AS (
+  SELECT CustomerId, floor(epoch_us(TransactionStartTime) / {DAY_MICROS}) AS day_no
+  FROM transactions WHERE TransactionStartTime IS NOT NULL
+), w AS (
+  SELECT CustomerId, floor((day_no - (day_no + 3) % 7) / 7) AS week_no FROM d
+), b AS (
+  SELECT min(week_no) AS w0, max(week_no) - min(week_no) + 1 AS nw FROM w
+)
+SELECT CustomerId,
+       count(DISTINCT week_no) AS active_weeks,
+       CASE WHEN max(nw) >= 2
+            THEN sum((week_no - w0) - (nw - 1) / 2.0) / max(nw * (nw * nw - 1) / 12.0) END AS slope
+FROM w, b
+WHERE CustomerId IS NOT NULL
+GROUP BY CustomerId
+"""
+
+CUSTOMER_RFM_RUNNING_SQL = """
+SELECT CustomerId, max(TransactionStartTime) AS last_time, count(*) AS Frequency,
+       coalesce(sum(Amount), 0) AS Monetary
+FROM transactions
+WHERE CustomerId IS NOT NULL
+GROUP BY CustomerId
+"""
+
 
 def rfm_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-customer RFM measures relative to the latest transaction plus one day."""

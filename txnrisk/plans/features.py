@@ -18,6 +18,104 @@ from txnrisk.session import use_utc, workspace_path
 from txnrisk.sources.outputs import write_parquet
 from txnrisk.sources.tables import read_transactions
 
+# Reference SQL (DuckDB, tables as views named after them) stating what the
+# jobs below return; the tests compare each job with its statement.
+_UTC_DATE = "(DATE '1970-01-01' + CAST(floor(epoch_us(TransactionStartTime) / 86400000000) AS INTEGER))"
+_UTC_HOUR = "CAST(floor((epoch_us(TransactionStartTime) % 86400000000) / 3600000000) AS INTEGER)"
+_UTC_WEEKDAY = "CAST((floor(epoch_us(TransactionStartTime) / 86400000000) + 3) % 7 AS INTEGER)"
+
+DATE_FEATURES_SQL = f"""
+SELECT TransactionId, TransactionStartTime,
+       {_UTC_HOUR} AS Transaction_Hour,
+       CAST(day({_UTC_DATE}) AS INTEGER) AS Transaction_Day,
+       CAST(month({_UTC_DATE}) AS INTEGER) AS Transaction_Month,
+       CAST(year({_UTC_DATE}) AS INTEGER) AS Transaction_Year
+FROM transactions
+"""
+
+CALENDAR_PARTS_SQL = f"""
+SELECT TransactionId, TransactionStartTime,
+       CAST(year({_UTC_DATE}) AS INTEGER) AS Year,
+       CAST(month({_UTC_DATE}) AS INTEGER) AS Month,
+       CAST(day({_UTC_DATE}) AS INTEGER) AS Day,
+       {_UTC_WEEKDAY} AS DayOfWeek,
+       {_UTC_HOUR} AS Hour
+FROM transactions
+"""
+
+IMPUTE_MEDIAN_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, quantile_cont(CAST({c} AS DOUBLE), 0.5) AS median, "
+    f"count(*) - count({c}) AS nulls_filled FROM transactions"
+    for c in NUMERIC_COLUMNS
+)
+
+_TEXT_LONG = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value FROM transactions" for c in TEXT_COLUMNS
+)
+
+IMPUTE_MODE_SQL = f"""
+WITH long AS ({_TEXT_LONG}),
+counts AS (
+  SELECT column_name, value, count(*) AS n FROM long WHERE value IS NOT NULL GROUP BY column_name, value
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS rk FROM counts
+), nulls AS (
+  SELECT column_name, count(*) FILTER (WHERE value IS NULL) AS nulls_filled FROM long GROUP BY column_name
+)
+SELECT nulls.column_name, ranked.value AS mode, ranked.n AS mode_count, nulls.nulls_filled
+FROM nulls LEFT JOIN ranked ON ranked.column_name = nulls.column_name AND ranked.rk = 1
+"""
+
+_WOE_LONG = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, CAST({c} AS VARCHAR) AS level, FraudResult AS t FROM transactions"
+    for c in WOE_FEATURES
+)
+
+_WOE_TABLE = f"""
+long AS ({_WOE_LONG}),
+counts AS (
+  SELECT feature, level, count(*) FILTER (WHERE t = 1) AS events, count(*) FILTER (WHERE t = 0) AS non_events
+  FROM long GROUP BY feature, level
+), totals AS (
+  SELECT feature, sum(events) AS te, sum(non_events) AS tn FROM counts GROUP BY feature
+), woe AS (
+  SELECT counts.*, te, tn,
+         CASE WHEN events > 0 AND non_events > 0 THEN ln((events / te) / (non_events / tn)) ELSE 0 END AS woe
+  FROM counts JOIN totals USING (feature)
+)"""
+
+WOE_ENCODE_SQL = f"""
+WITH {_WOE_TABLE}
+SELECT feature, level, events, non_events, woe FROM woe
+"""
+
+INFORMATION_VALUE_SQL = f"""
+WITH {_WOE_TABLE}
+SELECT feature,
+       sum((CASE WHEN te > 0 THEN events / te ELSE 0 END - CASE WHEN tn > 0 THEN non_events / tn ELSE 0 END) * woe) AS iv,
+       count(*) AS levels
+FROM woe GROUP BY feature
+"""
+
+WINSORIZE_AMOUNT_SQL = """
+WITH q AS (SELECT quantile_cont(Amount, 0.01) AS lo, quantile_cont(Amount, 0.99) AS hi FROM transactions)
+SELECT TransactionId, Amount,
+       CASE WHEN Amount < lo THEN lo WHEN Amount > hi THEN hi ELSE Amount END AS Amount_w
+FROM transactions, q
+"""
+
+AMOUNT_QUANTILE_BANDS_SQL = """
+WITH q AS (
+  SELECT quantile_cont(Amount, 0.2) AS e1, quantile_cont(Amount, 0.4) AS e2,
+         quantile_cont(Amount, 0.6) AS e3, quantile_cont(Amount, 0.8) AS e4
+  FROM transactions
+)
+SELECT TransactionId, Amount,
+       CASE WHEN Amount IS NOT NULL THEN CAST((Amount > e1) AS INTEGER) + CAST((Amount > e2) AS INTEGER)
+            + CAST((Amount > e3) AS INTEGER) + CAST((Amount > e4) AS INTEGER) END AS band
+FROM transactions, q
+"""
+
 
 def date_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every transaction with hour, day of month, month and year of its UTC start time."""

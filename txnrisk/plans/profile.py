@@ -13,6 +13,144 @@ from txnrisk.schema import AMOUNT, NUMERIC_COLUMNS, TEXT_COLUMNS, TIME
 from txnrisk.session import use_utc
 from txnrisk.sources.tables import read_transactions
 
+# Reference SQL (DuckDB, tables as views named after them) stating what the
+# jobs below return; the tests compare each job with its statement.
+_ALL = [c for c in TEXT_COLUMNS + NUMERIC_COLUMNS + [TIME]]
+_SPARK_TYPES = {"CountryCode": "int", "Amount": "double", "Value": "double", "TransactionStartTime": "timestamp",
+                "PricingStrategy": "int", "FraudResult": "int"}
+_ORDERED = ["TransactionId", "BatchId", "AccountId", "SubscriptionId", "CustomerId", "CurrencyCode", "CountryCode",
+            "ProviderId", "ProductId", "ProductCategory", "ChannelId", "Amount", "Value", "TransactionStartTime",
+            "PricingStrategy", "FraudResult"]
+_UTC_DATE = "(DATE '1970-01-01' + CAST(floor(epoch_us(TransactionStartTime) / 86400000000) AS INTEGER))"
+
+DATASET_SUMMARY_SQL = f"""
+SELECT count(*) AS rows, 16 AS columns, 5 AS numeric_columns, 10 AS categorical_columns,
+       {" + ".join(f"(count(*) - count({c}))" for c in _ORDERED)} AS missing_cells,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM transactions)) AS duplicate_rows
+FROM transactions
+"""
+
+DUPLICATE_ROWS_SQL = """
+SELECT *, count(*) AS occurrences FROM transactions GROUP BY ALL HAVING count(*) > 1
+"""
+
+REPEATED_TRANSACTION_IDS_SQL = """
+WITH v AS (SELECT *, count(*) AS n FROM transactions GROUP BY ALL)
+SELECT TransactionId, CAST(sum(n) AS BIGINT) AS rows, count(*) AS versions
+FROM v GROUP BY TransactionId HAVING sum(n) > 1
+"""
+
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT {i + 1} AS position, '{c}' AS column_name, '{_SPARK_TYPES.get(c, 'string')}' AS data_type, "
+    f"count({c}) AS non_null, count(*) - count({c}) AS nulls, "
+    f"round_even(100.0 * (count(*) - count({c})) / count(*), 2) AS null_pct FROM transactions"
+    for i, c in enumerate(_ORDERED)
+)
+
+NUMERIC_DESCRIBE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, "
+    f"CAST(min({c}) AS DOUBLE) AS min, quantile_cont(CAST({c} AS DOUBLE), 0.25) AS q25, "
+    f"quantile_cont(CAST({c} AS DOUBLE), 0.5) AS q50, quantile_cont(CAST({c} AS DOUBLE), 0.75) AS q75, "
+    f"CAST(max({c}) AS DOUBLE) AS max FROM transactions"
+    for c in NUMERIC_COLUMNS
+)
+
+CARDINALITY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS distinct_values FROM transactions" for c in TEXT_COLUMNS
+)
+
+_TEXT_LONG = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value FROM transactions" for c in TEXT_COLUMNS
+)
+
+TOP_VALUES_SQL = f"""
+WITH long AS ({_TEXT_LONG}),
+counts AS (SELECT column_name, value, count(*) AS n FROM long WHERE value IS NOT NULL GROUP BY column_name, value),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS rk FROM counts)
+SELECT column_name, CAST(rk AS INTEGER) AS rank, value, n AS count,
+       100.0 * n / (SELECT count(*) FROM transactions) AS pct
+FROM ranked WHERE rk <= 10
+"""
+
+BUSINESS_RULE_CHECKS_SQL = """
+WITH t AS (SELECT count(*) AS n FROM transactions),
+r AS (
+  SELECT 'value_mismatch' AS rule, count(*) FILTER (WHERE Amount IS NOT NULL AND Value IS NOT NULL AND Value <> abs(Amount)) AS violations FROM transactions
+  UNION ALL SELECT 'negative_value', count(*) FILTER (WHERE Value < 0) FROM transactions
+  UNION ALL SELECT 'null_amount', count(*) FILTER (WHERE Amount IS NULL) FROM transactions
+  UNION ALL SELECT 'null_customer', count(*) FILTER (WHERE CustomerId IS NULL) FROM transactions
+  UNION ALL SELECT 'null_time', count(*) FILTER (WHERE TransactionStartTime IS NULL) FROM transactions
+  UNION ALL SELECT 'fraud_not_binary', count(*) FILTER (WHERE FraudResult IS NULL OR FraudResult NOT IN (0, 1)) FROM transactions
+  UNION ALL SELECT 'currency_variant', count(*) FILTER (WHERE CurrencyCode IS NOT NULL AND CurrencyCode <> upper(trim(CurrencyCode))) FROM transactions
+  UNION ALL SELECT 'repeated_row', (SELECT count(*) FROM transactions) - (SELECT count(*) FROM (SELECT DISTINCT * FROM transactions))
+)
+SELECT rule, violations, 100.0 * violations / n AS pct FROM r, t
+"""
+
+_FENCES = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, quantile_cont(CAST({c} AS DOUBLE), 0.25) AS q1, "
+    f"quantile_cont(CAST({c} AS DOUBLE), 0.75) AS q3 FROM transactions"
+    for c in NUMERIC_COLUMNS
+)
+_NUM_LONG = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS value FROM transactions" for c in NUMERIC_COLUMNS
+)
+
+OUTLIER_SUMMARY_SQL = f"""
+WITH q AS ({_FENCES}),
+f AS (SELECT column_name, q1, q3, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q),
+long AS ({_NUM_LONG})
+SELECT f.column_name, any_value(q1) AS q1, any_value(q3) AS q3, any_value(lower) AS lower, any_value(upper) AS upper,
+       count(*) FILTER (WHERE value < lower OR value > upper) AS outliers,
+       100.0 * count(*) FILTER (WHERE value < lower OR value > upper) / (SELECT count(*) FROM transactions) AS outlier_pct
+FROM long JOIN f USING (column_name)
+GROUP BY f.column_name
+"""
+
+OUTLIER_ROWS_SQL = """
+WITH q AS (SELECT quantile_cont(Amount, 0.25) AS q1, quantile_cont(Amount, 0.75) AS q3 FROM transactions),
+f AS (SELECT q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q)
+SELECT TransactionId, Amount, lower, upper FROM transactions, f WHERE Amount < lower OR Amount > upper
+"""
+
+TIME_SPAN_SQL = """
+SELECT min(TransactionStartTime) AS first_time, max(TransactionStartTime) AS last_time,
+       CAST(floor((epoch_us(max(TransactionStartTime)) - epoch_us(min(TransactionStartTime))) / 86400000000) AS INTEGER) AS span_days
+FROM transactions
+"""
+
+DAILY_COUNTS_SQL = f"""
+SELECT {_UTC_DATE} AS day, count(*) AS rows FROM transactions WHERE TransactionStartTime IS NOT NULL GROUP BY day
+"""
+
+DAILY_COUNT_STATS_SQL = f"""
+WITH d AS ({DAILY_COUNTS_SQL})
+SELECT count(*) AS days, avg(rows) AS mean, median(rows) AS median, stddev_samp(rows) AS std,
+       min(rows) AS min, max(rows) AS max
+FROM d
+"""
+
+DAILY_AMOUNT_SQL = f"""
+SELECT {_UTC_DATE} AS day, coalesce(sum(Amount), 0) AS amount
+FROM transactions WHERE TransactionStartTime IS NOT NULL GROUP BY day
+"""
+
+WEEKDAY_COUNTS_SQL = """
+WITH names(weekday, name) AS (VALUES (0, 'Monday'), (1, 'Tuesday'), (2, 'Wednesday'), (3, 'Thursday'),
+                                     (4, 'Friday'), (5, 'Saturday'), (6, 'Sunday')),
+c AS (
+  SELECT CAST((floor(epoch_us(TransactionStartTime) / 86400000000) + 3) % 7 AS INTEGER) AS weekday, count(*) AS rows
+  FROM transactions WHERE TransactionStartTime IS NOT NULL GROUP BY weekday
+)
+SELECT names.weekday, name, coalesce(rows, 0) AS rows FROM names LEFT JOIN c USING (weekday)
+"""
+
+DAILY_ACTIVITY_SQL = f"""
+SELECT {_UTC_DATE} AS day, count(*) AS rows, coalesce(sum(Amount), 0) AS amount,
+       count(DISTINCT CustomerId) AS customers
+FROM transactions WHERE TransactionStartTime IS NOT NULL GROUP BY day
+"""
+
 
 def _txn(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
