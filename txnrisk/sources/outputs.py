@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # Timestamps are written with microseconds and an offset so a CSV export reads
@@ -19,17 +18,9 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> int:
-    """Write a headed CSV folder, replacing earlier output; return the row count.
-
-    The count is taken by an ``Observation`` during the write, so the data is
-    not scanned twice.
-    """
-    obs = Observation("rows_written")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(
-        **CSV_OPTIONS
-    ).csv(path)
-    return int(obs.get["rows"])
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a headed CSV folder, replacing earlier output."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
