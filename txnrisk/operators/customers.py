@@ -224,7 +224,6 @@ def customer_activity_trend(df: DataFrame, customer_col: str = CUSTOMER_ID,
     """
     timed = df.where(F.col(time_col).isNotNull())
     bounds = timed.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).first()
-    week_no = lambda c: F.floor((tp.unix_day(c) - tp.utc_weekday(c)) / F.lit(7))
     rows = timed.where(F.col(customer_col).isNotNull())
     if bounds["lo"] is None:
         return rows.select(customer_col, F.lit(0).cast("long").alias("active_weeks"),
@@ -236,7 +235,7 @@ def customer_activity_trend(df: DataFrame, customer_col: str = CUSTOMER_ID,
         (tp.unix_day(F.lit(bounds["hi"])) - tp.utc_weekday(F.lit(bounds["hi"]))) / F.lit(7)
     )
     n_weeks = (last_week - first_week + 1).cast("double")
-    w = (week_no(F.col(time_col)) - first_week).cast("double")
+    w = (_week_no(F.col(time_col)) - first_week).cast("double")
     centred = w - (n_weeks - 1) / 2
     sxx = n_weeks * (n_weeks * n_weeks - 1) / 12
     agg = rows.groupBy(customer_col).agg(
@@ -250,6 +249,11 @@ def customer_activity_trend(df: DataFrame, customer_col: str = CUSTOMER_ID,
     )
 
 
+def _week_no(c: Column) -> Column:
+    """Weeks (starting Monday) since the epoch's week."""
+    return F.floor((tp.unix_day(c) - tp.utc_weekday(c)) / F.lit(7))
+
+
 def month_starts(df: DataFrame, time_col: str = TIME) -> list[dt.datetime]:
     """First instants of the months after the earliest through after the latest time."""
     b = df.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).first()

@@ -241,10 +241,9 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 50) -> DataFrame:
     # One row per column: safe to broadcast.
     joined = long.join(F.broadcast(rng), "column_name")
     raw = F.floor((F.col("value") - F.col("lo")) / F.col("w"))
-    edge = lambda i: F.col("lo") + i * F.col("w")
     fixed = (
-        F.when(F.col("value") < edge(raw), raw - 1)
-        .when(F.col("value") >= edge(raw + 1), raw + 1)
+        F.when(F.col("value") < F.col("lo") + raw * F.col("w"), raw - 1)
+        .when(F.col("value") >= F.col("lo") + (raw + 1) * F.col("w"), raw + 1)
         .otherwise(raw)
     )
     binned = joined.select("column_name", F.least(F.greatest(fixed, F.lit(0)), F.lit(bins - 1)).cast("int").alias("bin"))

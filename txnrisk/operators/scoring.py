@@ -98,7 +98,10 @@ def confusion_metrics(df: DataFrame, label: str, prediction: str, keys: list[str
         F.count_if((y == 0) & (p == 0)).alias("tn"), F.count_if((y == 1) & (p == 0)).alias("fn"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    div = lambda a, b: F.when(b > 0, a / b).otherwise(F.lit(0.0))
+
+    def div(a, b):
+        return F.when(b > 0, a / b).otherwise(F.lit(0.0))
+
     precision = div(F.col("tp"), F.col("tp") + F.col("fp"))
     recall = div(F.col("tp"), F.col("tp") + F.col("fn"))
     return agg.select(
