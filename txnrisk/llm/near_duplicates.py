@@ -174,7 +174,7 @@ def _pairs_apart(members: DataFrame) -> DataFrame:
     """Pairs of one entry that lie in two components and may be similar.
 
     An entry with many members is cut into blocks, and each two blocks are compared
-    in a group of their own, so no task holds more than two blocks at once.
+    in a group of their own, so a task holds two blocks at most beside a batch.
     """
     sizes = members.groupBy("entry").agg(
         F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
@@ -183,22 +183,47 @@ def _pairs_apart(members: DataFrame) -> DataFrame:
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")})
 
-    def compare(group: pa.Table) -> pa.Table:
-        doc, component, size = (group[c].to_numpy() for c in ("doc_id", "component", "n_shingles"))
-        own, x, y = (group[c].to_numpy() for c in ("own", "x", "y"))
-        sketch = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint64).reshape(len(doc), -1)
-        found = []
-        for i in range(len(doc)):
-            least, most = np.minimum(size, size[i]), np.maximum(size, size[i])
-            near = (doc > doc[i]) & (component != component[i]) & (5 * least >= 4 * most) & ((own != own[i]) | (x == y))
-            at = np.flatnonzero(near)
-            differ = np.bitwise_count(sketch[at] ^ sketch[i]).sum(axis=1, dtype=np.int64)
-            at = at[9 * differ <= size[at] + size[i]]
-            found.append(np.stack((np.full(len(at), doc[i]), doc[at])))
-        a, b = np.concatenate(found, axis=1)
-        return pa.table({"a": a, "b": b})
-
-    return rows.groupBy("entry", "x", "y").applyInArrow(compare, "a long, b long").distinct()
+    columns = ["entry", "x", "y", "own", "doc_id", "component", "n_shingles", "sketch"]
+    rows = rows.select(columns).repartition("entry", "x", "y").sortWithinPartitions("entry", "x", "y")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: list[pa.RecordBatch] = []  # of the group that the next batch may go on with
+        for batch in batches:
+            table = pa.Table.from_batches([*rest, batch]).combine_chunks()
+            group = _group_numbers(table)
+            cut = int(np.searchsorted(group, group[-1])) if len(group) else 0
+            yield _compare_groups(table.slice(0, cut), group[:cut])
+            rest = table.slice(cut).to_batches()
+        if rest:
+            table = pa.Table.from_batches(rest)
+            yield _compare_groups(table, _group_numbers(table))
+
+    return rows.mapInArrow(run, "a long, b long").distinct()
+
+
+def _group_numbers(table: pa.Table) -> np.ndarray:
+    entry, x, y = (table[c].to_numpy() for c in ("entry", "x", "y"))
+    new = (entry[1:] != entry[:-1]) | (x[1:] != x[:-1]) | (y[1:] != y[:-1])
+    return np.concatenate((np.zeros(min(1, len(entry)), np.int64), np.cumsum(new)))
+
+
+def _compare_groups(table: pa.Table, group: np.ndarray) -> pa.RecordBatch:
+    """Pairs of one group that may be similar; all groups at once, by the distance of their rows."""
+    x, y, own, doc, component, size = (table[c].to_numpy() for c in ("x", "y", "own", "doc_id", "component", "n_shingles"))
+    sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(doc), SKETCH_BITS // 64)
+    found, left, step = [np.zeros((2, 0), np.int64)], np.arange(len(doc)), 0
+    while len(left):
+        step += 1
+        left = left[left + step < len(doc)]
+        left = left[group[left] == group[left + step]]
+        a, b = left, left + step
+        near = (component[a] != component[b]) & ((own[a] != own[b]) | (x[a] == y[a]))
+        near &= 5 * np.minimum(size[a], size[b]) >= 4 * np.maximum(size[a], size[b])
+        a, b = a[near], b[near]
+        near = 9 * np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64) <= size[a] + size[b]
+        found.append(np.sort(np.stack((doc[a[near]], doc[b[near]])), axis=0))
+    a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
