@@ -35,6 +35,7 @@ SHARED_BYTES = 1000
 BATCH_BYTES = 8 << 20
 RECORDS_PER_FILE = 50_000
 RECORD_END = "\r\n\r\n"
+FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def _open(content: bytes) -> BinaryIO:
@@ -159,7 +160,7 @@ def write_warc(spark: SparkSession, arc_path: str, warc_path: str, rank: Column
     record = F.concat(header.cast("binary"), F.col("head"), F.when(revisit, F.lit(b"")).otherwise(F.col("payload")))
     # the text writer puts bytes as they are, and the end of a WARC record after each
     records.select(record.cast("string").alias("value")).write.options(
-        lineSep=RECORD_END, compression="gzip", maxRecordsPerFile=RECORDS_PER_FILE).text(warc_path)
+        lineSep=RECORD_END, maxRecordsPerFile=RECORDS_PER_FILE, **FAST_GZIP).text(warc_path)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:

@@ -52,7 +52,7 @@ TRANSITIONS = {
 }
 
 BLOCK_CHARS = 1 << 20
-CACHE_PIECES = 400_000
+CACHE_PIECES = 200_000
 SHORT_PIECE = 40
 NEVER = 1 << 40
 
@@ -226,15 +226,23 @@ class Merger:
         return cache
 
 
+def _ranks(vocabulary: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
+
+
+@lru_cache(2)
+def _merger(vocabulary: bytes) -> Merger:
+    return Merger(_ranks(vocabulary))
+
+
 @lru_cache(2)
-def _vocabulary(content: bytes) -> tuple[Merger, np.ndarray, np.ndarray]:
-    """Merger over the ranks; all tokens' bytes by id, end to end; their offsets."""
-    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, content.splitlines())}
+def _tokens(vocabulary: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens' bytes by id, end to end, and their offsets."""
+    ranks = _ranks(vocabulary)
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, i in ranks.items():
         tokens[i] = token
-    offsets = np.concatenate(([0], np.cumsum([len(t) for t in tokens])))
-    return Merger(ranks), np.frombuffer(b"".join(tokens), np.uint8), offsets
+    return np.frombuffer(b"".join(tokens), np.uint8), np.concatenate(([0], np.cumsum([len(t) for t in tokens])))
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -246,7 +254,7 @@ def read_ranks(path: str | None = None) -> bytes:
 
 def encode_texts(texts: list[str | None], vocabulary: bytes) -> list[bytes]:
     """Token ids of each text as little-endian unsigned 32-bit integers."""
-    merger = _vocabulary(vocabulary)[0]
+    merger = _merger(vocabulary)
     out: list[bytes] = []
     block: list[str] = []
     size = 0
@@ -277,14 +285,14 @@ def encode_texts(texts: list[str | None], vocabulary: bytes) -> list[bytes]:
 
 def token_lengths(ids: bytes, vocabulary: bytes) -> np.ndarray:
     """Number of bytes of each token."""
-    offsets = _vocabulary(vocabulary)[2]
+    offsets = _tokens(vocabulary)[1]
     ids = np.frombuffer(ids, "<u4")
     return offsets[ids + 1] - offsets[ids]
 
 
 def decode_ids(ids: bytes, vocabulary: bytes) -> bytes:
     """The bytes that the tokens stand for."""
-    _, data, offsets = _vocabulary(vocabulary)
+    data, offsets = _tokens(vocabulary)
     ids = np.frombuffer(ids, "<u4")
     first, size = offsets[ids], offsets[ids + 1] - offsets[ids]
     moved = first - (np.cumsum(size) - size)
