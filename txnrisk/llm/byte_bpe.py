@@ -100,6 +100,8 @@ def piece_starts(points: np.ndarray, edges: np.ndarray) -> np.ndarray:
 
     A separator is a piece of its own.
     """
+    if not len(points):
+        return np.zeros(0, np.int64)
     classes, functions, both = _tables()
     kind = classes[points]
     quotes = np.flatnonzero(points == ord("'"))

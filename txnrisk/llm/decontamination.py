@@ -119,10 +119,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spans = matches.select(*DOCUMENT, "start", (F.col("start") + F.col("length")).alias("end")).distinct()
     reached = F.coalesce(F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     new = F.greatest(F.col("end") - F.greatest("start", reached), F.lit(0))
-    hit = spans.select(*DOCUMENT, new.alias("new")).groupBy(*DOCUMENT).agg(F.sum("new").alias("n_hit"))
-    items = matches.select(*DOCUMENT, F.explode("items").alias("item")).groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set("item")).alias("items"))
-    found = hit.join(items, DOCUMENT, "left").select(
-        F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), "n_hit", "items")
+    hits = spans.select(*DOCUMENT, new.alias("new"), F.lit(None).cast("string").alias("item"))
+    items = matches.select(*DOCUMENT, F.lit(0).alias("new"), F.explode("items").alias("item"))
+    found = hits.union(items).groupBy(*DOCUMENT).agg(F.sum("new").alias("n_hit"), F.array_sort(F.collect_set("item")).alias("items"))
+    found = found.withColumnsRenamed({"doc_id": "_doc_id", "text_hash": "_text_hash"})
     lengths = index.where("term = ''").select(*DOCUMENT, F.col("position").cast("long").alias("n_words"))
     same = lengths["doc_id"].eqNullSafe(found["_doc_id"]) & (lengths["text_hash"] == found["_text_hash"])
     return lengths.join(found, same, "left").select(
