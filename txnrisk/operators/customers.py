@@ -19,19 +19,20 @@ from txnrisk.operators.ranking import exact_median
 from txnrisk.schema import AMOUNT, CUSTOMER_ID, TIME
 
 
-def latest_time(df: DataFrame, time_col: str = TIME) -> dt.datetime | None:
-    """Latest non-null time of the whole table (one scalar reaches the driver)."""
-    return df.agg(F.max(time_col).alias("t")).first()["t"]
+DAY_MICROS = 24 * 60 * 60 * 1_000_000
 
 
-def default_snapshot(df: DataFrame, time_col: str = TIME) -> dt.datetime | None:
+def default_snapshot(df: DataFrame, time_col: str = TIME) -> Column | None:
     """Latest time of the whole table plus 24 hours, not truncated to midnight.
 
+    The time travels as microseconds since the epoch, so neither the driver's time
+    zone nor a clock change moves it.
+
     Rows with a null customer count here: the snapshot is a property of the
     table, taken before null customers are left out.
     """
-    latest = latest_time(df, time_col)
-    return None if latest is None else latest + dt.timedelta(hours=24)
+    latest = df.agg(F.unix_micros(F.max(time_col)).alias("t")).first()["t"]
+    return None if latest is None else F.timestamp_micros(F.lit(latest + DAY_MICROS))
 
 
 def _zero_if_null(c: Column) -> Column:
@@ -256,17 +257,16 @@ def _week_no(c: Column) -> Column:
 
 def month_starts(df: DataFrame, time_col: str = TIME) -> list[dt.datetime]:
     """First instants of the months after the earliest through after the latest time."""
-    b = df.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).first()
+    b = df.agg(F.unix_micros(F.min(time_col)).alias("lo"), F.unix_micros(F.max(time_col)).alias("hi")).first()
     if b["lo"] is None:
         return []
-    lo, hi = b["lo"], b["hi"]
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    lo, hi = (epoch + dt.timedelta(microseconds=b[k]) for k in ("lo", "hi"))
 
     def next_month(t: dt.datetime) -> dt.datetime:
         y, m = (t.year + 1, 1) if t.month == 12 else (t.year, t.month + 1)
         return dt.datetime(y, m, 1, tzinfo=dt.timezone.utc)
 
-    lo = lo.astimezone(dt.timezone.utc) if lo.tzinfo else lo.replace(tzinfo=dt.timezone.utc)
-    hi = hi.astimezone(dt.timezone.utc) if hi.tzinfo else hi.replace(tzinfo=dt.timezone.utc)
     out = [next_month(lo)]
     last = next_month(hi)
     while out[-1] < last:
@@ -290,7 +290,7 @@ def rfm_month_end_history(df: DataFrame, customer_col: str = CUSTOMER_ID,
                              F.col("snapshot"), keys=["snapshot"], customer_col=customer_col,
                              time_col=time_col, amount_col=amount_col)
         return empty
-    snaps = F.array(*[F.lit(s).cast("timestamp") for s in starts])
+    snaps = F.array(*[F.timestamp_seconds(F.lit(int(s.timestamp()))) for s in starts])
     exploded = timed.select(
         "*", F.explode(F.filter(snaps, lambda s: s > F.col(time_col))).alias("snapshot")
     )

@@ -28,15 +28,15 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def snapshots(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the complete snapshots under ``root``, ascending."""
+def snapshots(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
+    """Numbers of the snapshots under ``root``, ascending; by default of complete ones."""
     fs, p, jvm = _fs(spark, root)
     if not fs.exists(p):
         return []
     out = []
     for status in fs.listStatus(p):
         m = _SNAPSHOT.search(status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if m and (not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
             out.append(int(m.group(1)))
     return sorted(out)
 
@@ -67,6 +67,8 @@ def upsert(spark: SparkSession, root: str, rows: DataFrame, key: list[str], pref
     others = [c for c in cols if c not in key and c not in prefer]
     best = merged.groupBy(*key).agg(F.max(F.struct(*prefer, *others)).alias("_b"))
     out = best.select(*key, *[F.col(f"_b.{c}").alias(c) for c in prefer + others]).select(*cols)
-    target = f"{root}/snapshot={(found[-1] + 1) if found else 1:010d}"
+    # a killed run may have left an incomplete folder: its number is not used again
+    last = max(snapshots(spark, root, complete=False), default=0)
+    target = f"{root}/snapshot={last + 1:010d}"
     out.write.mode("errorifexists").parquet(target)
     return target

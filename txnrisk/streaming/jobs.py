@@ -23,19 +23,32 @@ from txnrisk.sources import drops, store
 from txnrisk.sources.tables import conform_transactions, table_path
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table in ``path``, or an empty one if no batch has written it."""
+    if not store.is_directory(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _work(spark: SparkSession, name: str, work_dir: str | None) -> str:
     return work_dir or workspace_path(spark, "streams", name, run_id())
 
 
-def _source(spark: SparkSession, tables_dir: str, table: str, max_files: int = 1) -> DataFrame:
+def _source(spark: SparkSession, tables_dir: str, table: str, max_files: int | None = None) -> DataFrame:
     """A file stream over a table stored as a folder of Parquet files, or as one file.
 
     A single-file table is streamed from its folder with a name filter, since
-    the file source watches folders.
+    the file source watches folders. A batch takes all files that are there, or
+    ``max_files`` of them.
     """
     path = table_path(tables_dir, table)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     if store.is_directory(spark, path):
         return reader.parquet(path)
     folder, name = path.rsplit("/", 1)
@@ -80,20 +93,21 @@ def transaction_file_stream(spark: SparkSession, tables_dir: str, work_dir: str
 
 
 def score_request_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                         model_uri: str = "models:/txn_risk/1", redelivery_horizon: str = "14 days") -> DataFrame:
+                         model_uri: str = "models:/txn_risk/1", max_files: int | None = None) -> DataFrame:
     """Score requests continuously: one response per request id, rejects kept.
 
-    The scorer is loaded once when the stream starts. Redeliveries of an id
-    within ``redelivery_horizon`` of event time are dropped by the stream's
-    de-duplication state, which the watermark keeps bounded. Responses and
-    rejects of each batch land in that batch's folder.
+    The scorer is loaded once when the stream starts. Every id is answered however
+    late it arrives, so the ids seen are kept for good; they live in RocksDB, on the
+    executors' disks, not in memory. Responses and rejects of each batch land in that
+    batch's folder.
     """
     use_utc(spark)
     work = _work(spark, "score_request_stream", work_dir)
     scorer = load_scorer(spark, tables_dir, model_uri)
-    stream = _source(spark, tables_dir, "score_requests").select(
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    stream = _source(spark, tables_dir, "score_requests", max_files).select(
         F.col("request_id").cast("bigint"), F.col("received_at").cast("timestamp"), F.col("body").cast("string"))
-    first = stream.withWatermark("received_at", redelivery_horizon).dropDuplicatesWithinWatermark(["request_id"])
+    first = stream.dropDuplicates(["request_id"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         judged = req.validate(batch).persist()
@@ -106,11 +120,8 @@ def score_request_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
     _run(first.writeStream.foreachBatch(per_batch), f"{work}/checkpoint")
     schema = "request_id bigint, customer_id string, risk_probability double, risk_category string, " \
              "model_name string, model_version string"
-    try:
-        return spark.read.schema(schema).parquet(f"{work}/responses").select(
-            "request_id", "customer_id", "risk_probability", "risk_category", "model_name", "model_version")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return _written(spark, f"{work}/responses", schema).select(
+        "request_id", "customer_id", "risk_probability", "risk_category", "model_name", "model_version")
 
 
 def daily_activity_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -137,10 +148,7 @@ def daily_activity_stream(spark: SparkSession, tables_dir: str, work_dir: str |
         updated.write.mode("overwrite").parquet(_batch_dir(f"{work}/updates", batch_id))
 
     _run(stream.writeStream.foreachBatch(per_batch), f"{work}/checkpoint")
-    try:
-        return _day_table(spark.read.parquet(inc_root))
-    except Exception:
-        return spark.createDataFrame([], "day date, rows bigint, amount double, customers bigint")
+    return _day_table(_written(spark, inc_root, f"day date, {CUSTOMER_ID} string, rows bigint, amount double"))
 
 
 def _day_table(increments: DataFrame) -> DataFrame:
@@ -173,10 +181,7 @@ def customer_rfm_stream(spark: SparkSession, tables_dir: str, work_dir: str | No
 
     _run(agg.writeStream.outputMode("update").foreachBatch(per_batch), f"{work}/checkpoint")
     schema = "CustomerId string, last_time timestamp, Frequency bigint, Monetary double, batch_id bigint"
-    try:
-        updates = spark.read.schema(schema).parquet(f"{work}/updates")
-    except Exception:
-        updates = spark.createDataFrame([], schema)
+    updates = _written(spark, f"{work}/updates", schema)
     latest = updates.groupBy(CUSTOMER_ID).agg(
         F.max(F.struct("batch_id", "last_time", "Frequency", "Monetary")).alias("_b"))
     return latest.select(CUSTOMER_ID, F.col("_b.last_time").alias("last_time"),
