@@ -4,11 +4,14 @@ import json
 import time
 
 import pytest
+from pyspark.sql import SparkSession
 
 from txnrisk.operators.customers import rfm_features, rfm_month_end_history
 from txnrisk.operators.requests import decode
 from txnrisk.operators.sketches import approx_cardinality, approx_top_values
 from txnrisk.plans.scoring import score_request_batch
+from txnrisk.plans.segments import label_transactions
+from txnrisk.schema import TRANSACTION_FIELDS
 from txnrisk.sources import drops, store
 from txnrisk.streaming.jobs import score_request_stream
 
@@ -80,3 +83,23 @@ def test_estimates_at_any_size(spark):
     top = {(r.column_name, r["rank"]): (r.value, r.approx_count) for r in approx_top_values(rows, ["a", "b", "c"]).collect()}
     assert top["a", 1][0] == "hot" and abs(top["a", 1][1] - 100_000) <= 300
     assert sorted(v for (c, _), (v, _n) in top.items() if c == "b") == list("0123456") and not any(c == "c" for c, _ in top)
+
+
+def labelled_input(tmp_path, name, amount):
+    # twelve busy recent customers and four that went quiet
+    rows = SparkSession.getActiveSession().range(100).selectExpr(
+        "*", "if(id < 4, id, 4 + id % 12) AS who", f"{amount}D AS Amount",
+        "timestamp'2025-09-01' - make_interval(0, 0, 0, if(id < 4, 80, id % 3)) AS TransactionStartTime")
+    known = {"CustomerId": "concat('CUS_', who)", "TransactionId": "concat('T', id)", "Amount": "Amount", "TransactionStartTime": "TransactionStartTime"}
+    rows.selectExpr(*[f"CAST({known.get(n, 'NULL')} AS {t.simpleString()}) AS {n}" for n, t in TRANSACTION_FIELDS]).write.parquet(
+        str(tmp_path / name / "transactions.parquet"))
+    return str(tmp_path / name)
+
+
+def test_labels_of_two_inputs_do_not_mix(spark, tmp_path):
+    first = label_transactions(spark, labelled_input(tmp_path, "a", 10))
+    second = label_transactions(spark, labelled_input(tmp_path, "b", 20))
+    for labelled, amount in ((first, 10.0), (second, 20.0)):
+        found = labelled.collect()
+        assert len(found) == 100 and {r.Amount for r in found} == {amount}
+        assert {r.CustomerId for r in found if r.is_high_risk == 1} == {f"CUS_{i}" for i in range(4)}

@@ -14,7 +14,7 @@ from txnrisk.schema import (
     AMOUNT, CUSTOMER_ID, MATRIX_CATEGORICAL, MATRIX_NUMERIC, NUMERIC_COLUMNS, TARGET,
     TEXT_COLUMNS, TIME, WOE_FEATURES,
 )
-from txnrisk.session import use_utc, workspace_path
+from txnrisk.session import input_key, use_utc, workspace_path
 from txnrisk.sources.outputs import write_parquet
 from txnrisk.sources.tables import read_transactions
 
@@ -155,7 +155,7 @@ def one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     txn = read_transactions(spark, tables_dir)
     cols = ["ProductCategory", "ChannelId"]
     model = enc.OneHotLevels(inputCols=cols).fit(txn)
-    model.write().overwrite().save(workspace_path(spark, "encoders", "one_hot"))
+    model.write().overwrite().save(workspace_path(spark, "encoders", "one_hot", input_key(tables_dir)))
     return model.transform(txn).select("TransactionId", *[f"{c}_onehot" for c in cols])
 
 
@@ -165,7 +165,7 @@ def label_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     txn = read_transactions(spark, tables_dir)
     cols = ["ProductCategory", "ChannelId"]
     model = enc.LevelIndexer(inputCols=cols).fit(txn)
-    model.write().overwrite().save(workspace_path(spark, "encoders", "label_encode"))
+    model.write().overwrite().save(workspace_path(spark, "encoders", "label_encode", input_key(tables_dir)))
     return model.transform(txn).select("TransactionId", *[f"{c}_code" for c in cols])
 
 
@@ -173,9 +173,10 @@ def woe_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weight of evidence of every level of the categorical columns against fraud."""
     use_utc(spark)
     txn = read_transactions(spark, tables_dir)
-    model = enc.WoeEncoder(inputCols=WOE_FEATURES, labelCol=TARGET).fit(txn)
-    model.write().overwrite().save(workspace_path(spark, "encoders", "woe"))
-    return enc.woe_table(txn, WOE_FEATURES, TARGET).select("feature", "level", "events", "non_events", "woe")
+    table = enc.woe_table(txn, WOE_FEATURES, TARGET).select("feature", "level", "events", "non_events", "woe")
+    path = workspace_path(spark, "encoders", "woe", input_key(tables_dir))
+    write_parquet(table, path)
+    return spark.read.parquet(path)
 
 
 def information_value(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,12 +227,12 @@ def transaction_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFram
     use_utc(spark)
     txn = read_transactions(spark, tables_dir)
     model = feature_matrix_pipeline().fit(txn)
-    model.write().overwrite().save(workspace_path(spark, "models", "feature_matrix"))
+    model.write().overwrite().save(workspace_path(spark, "models", "feature_matrix", input_key(tables_dir)))
     return model.transform(txn).select("TransactionId", F.col(TARGET).cast("int"), "features")
 
 
-def load_feature_matrix_model(spark: SparkSession) -> PipelineModel:
-    return PipelineModel.load(workspace_path(spark, "models", "feature_matrix"))
+def load_feature_matrix_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    return PipelineModel.load(workspace_path(spark, "models", "feature_matrix", input_key(tables_dir)))
 
 
 def winsorize_amount(spark: SparkSession, tables_dir: str, lower: float = 0.01,
@@ -309,10 +310,10 @@ def customer_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats = filled.groupBy("feature").agg(
         F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"), F.max("median").alias("median")
     )
-    write_parquet(stats, workspace_path(spark, "models", "customer_features", "fitted_stats"))
+    write_parquet(stats, workspace_path(spark, "models", "customer_features", input_key(tables_dir), "fitted_stats"))
     level_rows = [(c, lv) for c in cat_cols for lv in levels[c]]
     spark.createDataFrame(level_rows, "column_name string, level string").write.mode("overwrite").parquet(
-        workspace_path(spark, "models", "customer_features", "levels"))
+        workspace_path(spark, "models", "customer_features", input_key(tables_dir), "levels"))
     scaled = filled.join(stats.select("feature", "mean", "std"), "feature", "left").select(
         CUSTOMER_ID, "feature",
         F.when((F.col("std") > 0) & F.col("value").isNotNull(),

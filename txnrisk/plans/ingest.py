@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.session import run_id, use_utc, workspace_path
+from txnrisk.session import input_key, run_id, use_utc, workspace_path
 from txnrisk.sources import drops, store
 from txnrisk.sources.tables import read_txn_drops
 
@@ -27,11 +27,13 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, store_dir: str, quaranti
 
 
 def ingest_transaction_files(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Parse dropped files into typed transactions and merge them into the store."""
+    """Parse dropped files into typed transactions and merge them into the store.
+
+    Each input has one lasting store unless ``store_dir`` names another.
+    """
     use_utc(spark)
-    run = run_id()
-    root = store_dir or workspace_path(spark, "ingest", run, "transaction_store")
-    quarantine = workspace_path(spark, "ingest", run, "quarantine")
+    root = store_dir or workspace_path(spark, "ingest", input_key(tables_dir), "transaction_store")
+    quarantine = workspace_path(spark, "ingest", input_key(tables_dir), "quarantine", run_id())
     return ingest_lines(spark, read_txn_drops(spark, tables_dir), root, quarantine)
 
 

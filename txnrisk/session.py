@@ -8,6 +8,7 @@ streaming checkpoints) below the shared folder that the cluster names in
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,6 +44,11 @@ def workspace_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), APP_FOLDER, *parts])
 
 
+def input_key(tables_dir: str) -> str:
+    """A short stable key of an input location, so outputs of different inputs do not mix."""
+    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Give ``sc.checkpoint`` the configured folder so ``df.checkpoint()`` works."""
     if spark.sparkContext.getCheckpointDir() is None:
