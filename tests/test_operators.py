@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from txnrisk.operators import customers as cust
@@ -127,10 +128,22 @@ def test_one_hot_label_codes_and_mode(spark):
     assert [r.level_code for r in li.transform(probe.limit(2)).collect()] == [0, 2]
     with pytest.raises(Exception):
         li.transform(spark.createDataFrame([("z",)], "level string")).collect()
+    nulls = enc.LevelIndexer(inputCols=["level"]).fit(df.union(spark.createDataFrame([(None, 0)], df.schema)))
+    assert [r.level_code for r in nulls.transform(probe.where("level IS NULL")).collect()] == [3]
     mode = enc.fit_modes(df, ["level"]).first()
     assert (mode.mode, mode.mode_count) == ("a", 4)
 
 
+def test_encoders_take_any_number_of_levels_and_reload(spark, tmp_path):
+    df = spark.range(30_000).selectExpr("printf('v%05d', id) AS level", "cast(id % 2 AS int) AS target")
+    encoders = Pipeline(stages=[enc.LevelIndexer(inputCols=["level"]), enc.WoeEncoder(inputCols=["level"], labelCol="target"),
+                                enc.OneHotLevels(inputCols=["level"])])
+    encoders.fit(df).save(str(tmp_path / "encoders"))
+    loaded = PipelineModel.load(str(tmp_path / "encoders"))
+    got = loaded.transform(df.where("level = 'v12345'")).first()
+    assert (got.level_code, got.level_woe, len(got.level_onehot), got.level_onehot.index(1.0)) == (12345, 0.0, 30_000, 12345)
+
+
 def test_median_imputer_and_scaler(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double")
     filled = enc.MedianImputer(inputCols=["x"]).fit(df).transform(df)
@@ -155,16 +168,27 @@ def test_metrics_thresholds_and_credit_score(spark):
 def test_split_counts_and_determinism(spark):
     rows = [(f"T{i}", i % 7, 1 if i % 23 == 0 else 0) for i in range(400)] + [("T1", 1, 0)]
     df = spark.createDataFrame(rows, "id string, x int, y int")
-    a = splits.stratified_split(df, "y", ["id", "x", "y"]).select("id", "y", "split", "_rank", "_k")
-    b = splits.stratified_split(df.repartition(7), "y", ["id", "x", "y"]).select("id", "y", "split", "_rank", "_k")
+    a = splits.stratified_split(df, "y", ["id", "x", "y"], folds=3)
+    b = splits.stratified_split(df.repartition(7), "y", ["id", "x", "y"], folds=3)
     counts = {(r.y, r.split): r["count"] for r in a.groupBy("y", "split").count().collect()}
     n1 = sum(1 for r in rows if r[2] == 1)
     assert counts[(1, "test")] == splits.test_count(n1, 0.2) and counts[(0, "test")] == splits.test_count(401 - n1, 0.2)
-    assert sorted(a.select("id", "split").collect()) == sorted(b.select("id", "split").collect())
-    folds = splits.stratified_folds(a, 3).groupBy("y", "fold").count().collect()
+    assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+    assert a.where("(split = 'test') != (fold IS NULL)").count() == 0
+    folds = a.where("split = 'train'").groupBy("y", "fold").count().collect()
     for y in (0, 1):
         sizes = [r["count"] for r in folds if r.y == y]
-        assert max(sizes) - min(sizes) <= 1
+        assert len(sizes) == 3 and max(sizes) - min(sizes) <= 1
+
+
+def test_split_cuts_through_repeated_rows(spark):
+    rows = [("same", 0)] * 90 + [(f"T{i}", 0) for i in range(10)] + [("one", 1)] * 11
+    df = spark.createDataFrame(rows, "id string, y int").repartition(5)
+    out = splits.stratified_split(df, "y", ["id", "y"], folds=3).groupBy("y", "split", "fold").count().collect()
+    sizes = {(r.y, r.fold): r["count"] for r in out}
+    assert sizes == {(0, None): 20, (0, 0): 26, (0, 1): 27, (0, 2): 27, (1, None): 3, (1, 0): 2, (1, 1): 3, (1, 2): 3}
+    with pytest.raises(ValueError, match="fewer than 9 training rows"):
+        splits.stratified_split(df, "y", ["id"], folds=9)
 
 
 def test_test_count_is_exact():

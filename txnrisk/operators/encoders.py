@@ -1,10 +1,10 @@
 """Feature preparation as MLlib stages.
 
 Each learner is an ``Estimator`` whose ``fit`` runs distributed aggregates and
-brings back only small fitted state (medians, modes, means, level lists, weight
-tables); each fitted ``Model`` applies it with built-in column expressions, so
-``transform`` runs no action, stays inside whole-stage codegen and works on
-streams. All stages save and load with their pipeline.
+brings back one value per column (medians, modes, means). What is fitted per level
+of a categorical column stays a table that ``transform`` joins, so a column may have
+any number of levels. ``transform`` runs no action and works on streams. All stages
+save and load with their pipeline.
 
 Why not MLlib's own stages: ``Imputer`` uses approximate quantiles (the median
 of 1, 2, 3, 10 comes out 2, not 2.5), ``StandardScaler`` uses the sample
@@ -22,15 +22,12 @@ from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnrisk.operators.ranking import commonest, exact_quantiles
-
-# Largest number of levels a categorical column may have before encoding
-# refuses it (an id column would otherwise become millions of features).
-MAX_LEVELS = 10_000
+from txnrisk.operators.ranking import BEFORE, commonest, exact_quantiles, rank_within
+from txnrisk.session import run_id, workspace_path
 
 
 class _Fitted(Params):
@@ -182,56 +179,92 @@ class PopulationScalerModel(Model, HasInputCols, _Fitted, DefaultParamsReadable,
 
 # ------------------------------------------------------------------ levels
 
-def fit_levels(df: DataFrame, cols: list[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Distinct non-null values of each column, sorted by code point.
+class _TableWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.table().write.parquet(f"{path}/levels")
 
-    The number of levels is checked before any list reaches the driver.
-    """
-    long = _long(df, cols, "string").where(F.col("value").isNotNull()).distinct()
-    counts = {r["column_name"]: r["n"] for r in long.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    wide = [c for c in cols if counts.get(c, 0) > max_levels]
-    if wide:
-        raise ValueError(f"too many levels to encode in {', '.join(wide)} (limit {max_levels})")
-    levels: dict[str, list[str]] = {c: [] for c in cols}
-    for r in long.orderBy("column_name", "value").collect():
-        levels[r["column_name"]].append(r["value"])
-    return levels
 
+class _TableReader(DefaultParamsReader):
+    def load(self, path: str):
+        stage = super().load(path)
+        stage.set(stage.tablePath, f"{path}/levels")
+        return stage
 
-def one_hot_expr(col: str, levels: list[str]) -> Column:
-    """Array with 1.0 at the value's level and 0.0 elsewhere; null or unseen gives zeros."""
-    if not levels:
-        return F.array().cast("array<double>")
-    pos = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(col).cast("string"))
-    return F.transform(F.sequence(F.lit(1), F.lit(len(levels))),
-                       lambda i: F.when(i == pos, F.lit(1.0)).otherwise(F.lit(0.0)))
 
+class _LevelModel(Model, HasInputCols, _Fitted, DefaultParamsReadable, DefaultParamsWritable):
+    """A model with a table of fitted values, one row per column and level.
 
-class OneHotLevels(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
-    """One array column ``<col>_onehot`` per input, one entry per fitted level."""
+    The table lies in the shared folder; saving the model copies it beside the parameters.
+    """
+
+    tablePath = Param(Params._dummy(), "tablePath", "folder of the level table", typeConverter=TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, *, inputCols=None):
+    def __init__(self, *, inputCols=None, fitted=None, tablePath=None):
         super().__init__()
         self._set(**self._input_kwargs)
 
-    def _fit(self, df: DataFrame) -> "OneHotLevelsModel":
-        levels = fit_levels(df, self.getInputCols())
-        return OneHotLevelsModel(inputCols=self.getInputCols(), fitted=json.dumps({"levels": levels}))
+    def write(self):
+        return _TableWriter(self)
+
+    @classmethod
+    def read(cls):
+        return _TableReader(cls)
 
+    def table(self) -> DataFrame:
+        return SparkSession.active().read.parquet(self.getOrDefault(self.tablePath))
+
+    def _looked_up(self, df: DataFrame, value: str, suffix: str) -> DataFrame:
+        """Add ``<col><suffix>``, the table's ``value`` for each input's level; null if unknown."""
+        table = self.table()
+        for c in self.getInputCols():
+            known = table.where(F.col("column_name") == c).select(F.col("level").alias("_level"), F.col(value).alias(f"{c}{suffix}"))
+            df = df.join(known, F.col(c).cast("string").eqNullSafe(F.col("_level")), "left").drop("_level")
+        return df
+
+
+def _keep(table: DataFrame) -> str:
+    path = workspace_path(table.sparkSession, "encoders", "levels", run_id())
+    table.write.parquet(path)
+    return path
+
+
+def _fit_levels(df: DataFrame, cols: list[str]) -> dict:
+    """Parameters of a level model: each column's distinct non-null values, numbered by code point."""
+    long = _long(df, cols, "string").where(F.col("value").isNotNull()).distinct()
+    ranked = rank_within(long, ["column_name"], ["value"])
+    path = _keep(ranked.select("column_name", F.col("value").alias("level"), F.col(BEFORE).cast("int").alias("code")))
+    counts = df.sparkSession.read.parquet(path).groupBy("column_name").count().collect()
+    sizes = dict.fromkeys(cols, 0) | {r["column_name"]: r["count"] for r in counts}
+    return {"inputCols": cols, "tablePath": path, "sizes": sizes}
+
+
+class OneHotLevels(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """One array column ``<col>_onehot`` per input, one entry per fitted level.
+
+    1.0 stands at the value's level and 0.0 elsewhere; null or unseen gives zeros.
+    """
 
-class OneHotLevelsModel(Model, HasInputCols, _Fitted, DefaultParamsReadable, DefaultParamsWritable):
     @keyword_only
-    def __init__(self, *, inputCols=None, fitted=None):
+    def __init__(self, *, inputCols=None):
         super().__init__()
         self._set(**self._input_kwargs)
 
-    def levels(self) -> dict[str, list[str]]:
-        return self.state()["levels"]
+    def _fit(self, df: DataFrame) -> "OneHotLevelsModel":
+        fitted = _fit_levels(df, self.getInputCols())
+        return OneHotLevelsModel(fitted=json.dumps({"sizes": fitted.pop("sizes")}), **fitted)
 
+
+class OneHotLevelsModel(_LevelModel):
     def _transform(self, df: DataFrame) -> DataFrame:
-        levels = self.levels()
-        return df.withColumns({f"{c}_onehot": one_hot_expr(c, levels[c]) for c in self.getInputCols()})
+        zero = F.lit(0.0)
+        out = {}
+        for c, n in self.state()["sizes"].items():
+            code = F.col(f"{c}_onehot")
+            out[f"{c}_onehot"] = F.when(code.isNull(), F.array_repeat(zero, n)).otherwise(
+                F.concat(F.array_repeat(zero, code), F.array(F.lit(1.0)), F.array_repeat(zero, F.lit(n - 1) - code)))
+        return self._looked_up(df, "code", "_onehot").withColumns(out)
 
 
 class LevelIndexer(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
@@ -247,34 +280,21 @@ class LevelIndexer(Estimator, HasInputCols, DefaultParamsReadable, DefaultParams
 
     def _fit(self, df: DataFrame) -> "LevelIndexerModel":
         cols = self.getInputCols()
-        levels = fit_levels(df, cols)
+        fitted = _fit_levels(df, cols)
         nulls = df.agg(*[F.max(F.col(c).isNull().cast("int")).alias(c) for c in cols]).first()
-        has_null = {c: bool(nulls[c]) for c in cols}
-        return LevelIndexerModel(inputCols=cols, fitted=json.dumps({"levels": levels, "has_null": has_null}))
+        codes = {c: fitted["sizes"][c] if nulls[c] else None for c in cols}
+        fitted.pop("sizes")
+        return LevelIndexerModel(fitted=json.dumps({"null_codes": codes}), **fitted)
 
 
-class LevelIndexerModel(Model, HasInputCols, _Fitted, DefaultParamsReadable, DefaultParamsWritable):
-    @keyword_only
-    def __init__(self, *, inputCols=None, fitted=None):
-        super().__init__()
-        self._set(**self._input_kwargs)
-
+class LevelIndexerModel(_LevelModel):
     def _transform(self, df: DataFrame) -> DataFrame:
-        st = self.state()
         out = {}
-        for c in self.getInputCols():
-            levels = st["levels"][c]
-            value = F.col(c).cast("string")
-            pos = F.array_position(F.array(*[F.lit(v) for v in levels]), value) if levels else F.lit(0)
-            null_code = F.lit(len(levels)) if st["has_null"][c] else F.raise_error(
-                F.lit(f"null in {c} was not seen when the encoder was fitted"))
-            out[f"{c}_code"] = (
-                F.when(value.isNull(), null_code)
-                .when(pos > 0, pos - 1)
-                .otherwise(F.raise_error(F.concat(F.lit(f"unseen level in {c}: "), value)))
-                .cast("int")
-            )
-        return df.withColumns(out)
+        for c, null_code in self.state()["null_codes"].items():
+            unseen = F.raise_error(F.concat(F.lit(f"unseen level in {c}: "), F.coalesce(F.col(c).cast("string"), F.lit("null"))))
+            code = F.coalesce(F.col(f"{c}_code"), unseen.cast("int"))
+            out[f"{c}_code"] = code if null_code is None else F.when(F.col(c).isNull(), F.lit(null_code)).otherwise(code)
+        return self._looked_up(df, "code", "_code").withColumns(out)
 
 
 # ------------------------------------------------------- weight of evidence
@@ -326,17 +346,6 @@ def information_value(table: DataFrame) -> DataFrame:
     ).select("feature", F.col("iv").cast("double"), F.col("levels").cast("long"))
 
 
-def woe_expr(col: str, weights: dict, null_weight: float) -> Column:
-    """Weight of the value's level; unseen levels give 0."""
-    value = F.col(col).cast("string")
-    if weights:
-        lookup = F.create_map(*[x for k, v in weights.items() for x in (F.lit(k), F.lit(float(v)))])
-        known = F.coalesce(F.try_element_at(lookup, value), F.lit(0.0))
-    else:
-        known = F.lit(0.0)
-    return F.when(value.isNull(), F.lit(float(null_weight))).otherwise(known)
-
-
 class WoeEncoder(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Replaces each categorical input by its weight of evidence against a 0/1 label."""
 
@@ -351,29 +360,14 @@ class WoeEncoder(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWr
     def _fit(self, df: DataFrame) -> "WoeEncoderModel":
         cols = self.getInputCols()
         table = woe_table(df, cols, self.getOrDefault(self.labelCol))
-        n = table.count()
-        if n > MAX_LEVELS * len(cols):
-            raise ValueError(f"too many levels for weight-of-evidence encoding ({n})")
-        weights: dict[str, dict] = {c: {} for c in cols}
-        null_weights = {c: 0.0 for c in cols}
-        for r in table.collect():
-            if r["level"] is None:
-                null_weights[r["feature"]] = r["woe"]
-            else:
-                weights[r["feature"]][r["level"]] = r["woe"]
-        return WoeEncoderModel(inputCols=cols, fitted=json.dumps({"weights": weights, "null": null_weights}))
-
-
-class WoeEncoderModel(Model, HasInputCols, _Fitted, DefaultParamsReadable, DefaultParamsWritable):
-    @keyword_only
-    def __init__(self, *, inputCols=None, fitted=None):
-        super().__init__()
-        self._set(**self._input_kwargs)
+        return WoeEncoderModel(inputCols=cols, tablePath=_keep(table.select(F.col("feature").alias("column_name"), "level", "woe")))
+
+
+class WoeEncoderModel(_LevelModel):
+    """Adds ``<col>_woe``; levels not seen at fit time weigh 0."""
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        st = self.state()
-        return df.withColumns({f"{c}_woe": woe_expr(c, st["weights"][c], st["null"][c])
-                               for c in self.getInputCols()})
+        return self._looked_up(df, "woe", "_woe").fillna(0.0, [f"{c}_woe" for c in self.getInputCols()])
 
 
 # ---------------------------------------------------------------- assembly

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions import timeparts as tp
@@ -14,7 +14,7 @@ from txnrisk.schema import (
     AMOUNT, CUSTOMER_ID, MATRIX_CATEGORICAL, MATRIX_NUMERIC, NUMERIC_COLUMNS, TARGET,
     TEXT_COLUMNS, TIME, WOE_FEATURES,
 )
-from txnrisk.session import input_key, use_utc, workspace_path
+from txnrisk.session import ensure_checkpoint_dir, input_key, use_utc, workspace_path
 from txnrisk.sources.outputs import write_parquet
 from txnrisk.sources.tables import read_transactions
 
@@ -262,19 +262,21 @@ def amount_quantile_bands(spark: SparkSession, tables_dir: str, bands: int = 5)
     return txn.select("TransactionId", amt, F.when(amt.isNotNull(), band).cast("int").alias("band"))
 
 
-def customer_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_feature_table(spark: SparkSession, tables_dir: str, encoding: str = "one_hot") -> DataFrame:
     """Model-ready customer features in long form: ``CustomerId, feature, value``.
 
     Raw features are the amount aggregates, the commonest hour, day, month and
-    year, and the commonest product category and channel one-hot encoded. Each
-    feature is median-imputed and standardized over customers. The long form
-    keeps every step a grouped aggregate by feature, however many levels there
-    are. The fitted medians, means, deviations and levels are saved as a table.
+    year, and the commonest product category and channel, encoded ``one_hot`` or,
+    with ``label``, as the rank of the level. Each feature is median-imputed and
+    standardized over customers. The long form keeps every step a grouped aggregate
+    by feature. The fitted medians, means, deviations and levels are saved.
     """
+    if encoding not in ("one_hot", "label"):
+        raise ValueError(f"unknown encoding {encoding!r}; use 'one_hot' or 'label'")
     use_utc(spark)
+    ensure_checkpoint_dir(spark)
     txn = read_transactions(spark, tables_dir)
     ts = F.col(TIME)
-    amounts = customer_amounts(txn)
     habits = commonest_of(
         txn.where(F.col(CUSTOMER_ID).isNotNull()),
         CUSTOMER_ID,
@@ -286,38 +288,42 @@ def customer_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         },
         {"ProductCategory": F.col("ProductCategory"), "ChannelId": F.col("ChannelId")},
     )
-    wide = amounts.join(habits, CUSTOMER_ID, "left")
-    cat_cols = ["ProductCategory", "ChannelId"]
-    levels = enc.fit_levels(wide, cat_cols)
-    numeric = ["Total_Amount", "Avg_Amount", "Transaction_Count", "Std_Amount",
-               "Transaction_Hour", "Transaction_Day", "Transaction_Month", "Transaction_Year"]
-    entries = [F.struct(F.lit(n).alias("feature"), F.col(n).cast("double").alias("value")) for n in numeric]
-    for c in cat_cols:
-        for lv in levels[c]:
-            entries.append(F.struct(
-                F.lit(f"{c}_{lv}").alias("feature"),
-                F.when(F.col(c) == F.lit(lv), F.lit(1.0)).otherwise(F.lit(0.0)).alias("value"),
-            ))
-    raw = wide.select(CUSTOMER_ID, F.explode(F.array(*entries)).alias("_f")).select(
-        CUSTOMER_ID, "_f.feature", "_f.value"
-    )
-    medians = exact_quantiles(raw, ["feature"], "value", [0.5]).select(
-        "feature", F.col("quantile").alias("median")
-    )
-    filled = raw.join(medians, "feature", "left").select(
-        CUSTOMER_ID, "feature", F.coalesce("value", "median").alias("value"), "median"
-    )
-    stats = filled.groupBy("feature").agg(
-        F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"), F.max("median").alias("median")
-    )
-    write_parquet(stats, workspace_path(spark, "models", "customer_features", input_key(tables_dir), "fitted_stats"))
-    level_rows = [(c, lv) for c in cat_cols for lv in levels[c]]
-    spark.createDataFrame(level_rows, "column_name string, level string").write.mode("overwrite").parquet(
-        workspace_path(spark, "models", "customer_features", input_key(tables_dir), "levels"))
-    scaled = filled.join(stats.select("feature", "mean", "std"), "feature", "left").select(
+    # one row per customer, read by every step below
+    wide = customer_amounts(txn).join(habits, CUSTOMER_ID, "left").checkpoint()
+    categories = ["ProductCategory", "ChannelId"]
+    encoder = (enc.OneHotLevels if encoding == "one_hot" else enc.LevelIndexer)(inputCols=categories).fit(wide)
+    fitted = workspace_path(spark, "models", "customer_features", input_key(tables_dir))
+    encoder.write().overwrite().save(f"{fitted}/levels")
+    encoded = encoder.transform(wide)
+
+    measures = {c: c for c in ("Total_Amount", "Avg_Amount", "Transaction_Count", "Std_Amount",
+                               "Transaction_Hour", "Transaction_Day", "Transaction_Month", "Transaction_Year")}
+    if encoding == "label":
+        measures |= {c: f"{c}_code" for c in categories}
+    entries = [F.array(*[F.struct(F.lit(name).alias("column_name"), F.lit(-1).alias("code"), F.col(c).cast("double").alias("value"))
+                         for name, c in measures.items()])]
+    if encoding == "one_hot":
+        entries += [_slots(c) for c in categories]
+    raw = encoded.select(CUSTOMER_ID, F.explode(F.concat(*entries)).alias("_f")).select(CUSTOMER_ID, "_f.*")
+
+    # One row per feature. Every customer's row above held as many entries, so the table fits in memory.
+    feature = ["column_name", "code"]
+    medians = exact_quantiles(raw, feature, "value", [0.5]).select(*feature, F.col("quantile").alias("median"))
+    filled = raw.join(F.broadcast(medians), feature, "left").withColumn("value", F.coalesce("value", "median"))
+    stats = filled.groupBy(*feature).agg(
+        F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"), F.max("median").alias("median"))
+    names = stats.join(encoder.table(), feature, "left").withColumn("feature", F.concat_ws("_", "column_name", "level"))
+    write_parquet(names, f"{fitted}/fitted_stats")
+    stats = spark.read.parquet(f"{fitted}/fitted_stats")
+    value = F.coalesce("value", "median")
+    return raw.join(F.broadcast(stats), feature).select(
         CUSTOMER_ID, "feature",
-        F.when((F.col("std") > 0) & F.col("value").isNotNull(),
-               (F.col("value") - F.col("mean")) / F.col("std"))
-        .when(F.col("value").isNotNull(), F.lit(0.0)).alias("value"),
+        F.when((F.col("std") > 0) & value.isNotNull(), (value - F.col("mean")) / F.col("std"))
+        .when(value.isNotNull(), F.lit(0.0)).alias("value"),
     )
-    return scaled
+
+
+def _slots(column: str) -> Column:
+    """The entries of a one-hot column, each with its level's number."""
+    return F.transform(f"{column}_onehot", lambda value, code: F.struct(
+        F.lit(column).alias("column_name"), code.alias("code"), value.alias("value")))
