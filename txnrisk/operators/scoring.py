@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.operators.encoders import MedianImputerModel, ModeImputerModel
 from txnrisk.operators.ranking import rank_within
 
 DEFAULT_MODEL_URI = "models:/txn_risk/1"
@@ -42,6 +45,24 @@ class Scorer:
     def probability(self) -> Column:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.logit()))
 
+    def score(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("risk_probability", self.probability())
+
+
+@dataclass
+class PipelineScorer:
+    """A saved training pipeline. Inputs that the rows lack count as missing, so the pipeline imputes them."""
+
+    model: PipelineModel
+    name: str | None = None
+    version: str | None = None
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        kinds = {MedianImputerModel: "double", ModeImputerModel: "string"}
+        inputs = {c: kinds[type(s)] for s in self.model.stages if type(s) in kinds for c in s.getInputCols()}
+        rows = rows.withColumns({c: F.lit(None).cast(t) for c, t in inputs.items() if c not in rows.columns})
+        return self.model.transform(rows).withColumn("risk_probability", vector_to_array("probability")[1])
+
 
 def parse_model_uri(uri: str) -> tuple[str | None, str | None]:
     """``models:/<name>/<version>`` gives name and version; a plain path gives neither."""

@@ -23,6 +23,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
@@ -52,11 +57,20 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return None if path is None else spark.read.parquet(path)
 
 
+def latest(rows: DataFrame, key: list[str], prefer: list[str]) -> DataFrame:
+    """Per key the row greatest in ``prefer``.
+
+    One partial aggregation (``max`` of a struct led by the ``prefer`` columns), so a
+    key repeated many times is combined map-side.
+    """
+    others = [c for c in rows.columns if c not in key and c not in prefer]
+    best = rows.groupBy(*key).agg(F.max(F.struct(*prefer, *others)).alias("_b"))
+    return best.select(*[F.col(c) if c in key else F.col(f"_b.{c}").alias(c) for c in rows.columns])
+
+
 def upsert(spark: SparkSession, root: str, rows: DataFrame, key: list[str], prefer: list[str]) -> str:
     """Merge ``rows`` into the store, keeping per key the row greatest in ``prefer``.
 
-    The choice is one partial aggregation (``max`` of a struct led by the
-    ``prefer`` columns), so a key repeated many times is combined map-side.
     Returns the path of the snapshot written.
     """
     found = snapshots(spark, root)
@@ -64,9 +78,7 @@ def upsert(spark: SparkSession, root: str, rows: DataFrame, key: list[str], pref
     merged = rows
     if found:
         merged = spark.read.parquet(f"{root}/snapshot={found[-1]:010d}").select(*cols).unionByName(rows)
-    others = [c for c in cols if c not in key and c not in prefer]
-    best = merged.groupBy(*key).agg(F.max(F.struct(*prefer, *others)).alias("_b"))
-    out = best.select(*key, *[F.col(f"_b.{c}").alias(c) for c in prefer + others]).select(*cols)
+    out = latest(merged, key, prefer)
     # a killed run may have left an incomplete folder: its number is not used again
     last = max(snapshots(spark, root, complete=False), default=0)
     target = f"{root}/snapshot={last + 1:010d}"

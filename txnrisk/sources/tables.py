@@ -11,12 +11,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk.schema import TRANSACTION_FIELDS
+from txnrisk.sources.outputs import CSV_OPTIONS
+from txnrisk.sources.store import exists
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """``<name>.parquet``, or the headed text file or folder ``<name>.csv`` where there is no such table."""
+    path, csv = table_path(tables_dir, name), f"{tables_dir.rstrip('/')}/{name}.csv"
+    if not exists(spark, path) and exists(spark, csv):
+        return spark.read.options(**CSV_OPTIONS).csv(csv)
+    return spark.read.parquet(path)
+
+
 def conform_transactions(df: DataFrame) -> DataFrame:
     """Cast a frame to the 16-column transaction schema, in table order.
 
@@ -34,12 +44,12 @@ def conform_transactions(df: DataFrame) -> DataFrame:
 
 def read_transactions(spark: SparkSession, tables_dir: str, name: str = "transactions") -> DataFrame:
     """The transaction table, typed."""
-    return conform_transactions(spark.read.parquet(table_path(tables_dir, name)))
+    return conform_transactions(read_table(spark, tables_dir, name))
 
 
 def read_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoring requests as received: ``request_id``, ``received_at``, ``body``."""
-    df = spark.read.parquet(table_path(tables_dir, "score_requests"))
+    df = read_table(spark, tables_dir, "score_requests")
     return df.select(
         F.col("request_id").cast("bigint").alias("request_id"),
         F.col("received_at").cast("timestamp").alias("received_at"),
@@ -49,7 +59,7 @@ def read_score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_scorer_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A fitted risk scorer exported as one row per coefficient."""
-    df = spark.read.parquet(table_path(tables_dir, "scorer_weights"))
+    df = read_table(spark, tables_dir, "scorer_weights")
     return df.select(
         F.col("model_name").cast("string"),
         F.col("model_version").cast("string"),
@@ -64,7 +74,7 @@ def read_scorer_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_txn_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines of dropped CSV files: ``file_name``, ``line_no``, ``line``."""
-    df = spark.read.parquet(table_path(tables_dir, "txn_drops"))
+    df = read_table(spark, tables_dir, "txn_drops")
     return df.select(
         F.col("file_name").cast("string"),
         F.col("line_no").cast("int"),

@@ -17,7 +17,7 @@ from txnrisk.functions import timeparts as tp
 from txnrisk.operators import requests as req
 from txnrisk.plans.ingest import STORE_KEY, STORE_PREFER
 from txnrisk.plans.scoring import load_scorer, score_valid_requests
-from txnrisk.schema import AMOUNT, CUSTOMER_ID, TIME
+from txnrisk.schema import AMOUNT, CUSTOMER_ID, TIME, TRANSACTION_FIELDS
 from txnrisk.session import run_id, use_utc, workspace_path
 from txnrisk.sources import drops, store
 from txnrisk.sources.tables import conform_transactions, table_path
@@ -66,30 +66,29 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id:012d}"
 
 
-def transaction_file_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def transaction_file_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                            max_files: int | None = None) -> DataFrame:
     """Ingest dropped transaction files as they arrive.
 
     New files are read once each (the file source records them in the
-    checkpoint). Every batch is judged like the batch ingest: rejected lines
-    go to the quarantine under the batch's folder, accepted copies are
-    upserted into the transaction store keeping the greatest (file, line).
-    Returns the store after the available files are consumed.
+    checkpoint). Every batch is judged like the batch ingest; its rejected lines
+    and its accepted copies go to the batch's own folders, so a batch costs what it
+    brings, however large the store is. Returns the store as of the available
+    files: of each transaction the copy with the greatest (file, line).
     """
     use_utc(spark)
     work = _work(spark, "transaction_file_stream", work_dir)
-    store_root = f"{work}/transaction_store"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        judged = drops.judge_lines(batch.select("file_name", "line_no", "line"))
+        judged = drops.judge_lines(batch.select("file_name", "line_no", "line")).persist()
         drops.rejected_lines(judged).write.mode("overwrite").parquet(_batch_dir(f"{work}/quarantine", batch_id))
-        store.upsert(spark, store_root, drops.accepted_transactions(judged), STORE_KEY, STORE_PREFER)
+        drops.accepted_transactions(judged).write.mode("overwrite").parquet(_batch_dir(f"{work}/transactions", batch_id))
+        judged.unpersist()
 
-    _run(_source(spark, tables_dir, "txn_drops").writeStream.foreachBatch(per_batch), f"{work}/checkpoint")
-    current = store.read_current(spark, store_root)
-    if current is None:
-        return drops.accepted_transactions(drops.judge_lines(
-            spark.read.parquet(table_path(tables_dir, "txn_drops")).limit(0)))
-    return current
+    _run(_source(spark, tables_dir, "txn_drops", max_files).writeStream.foreachBatch(per_batch), f"{work}/checkpoint")
+    fields = ", ".join(f"{name} {kind.simpleString()}" for name, kind in TRANSACTION_FIELDS)
+    copies = _written(spark, f"{work}/transactions", f"{fields}, source_file string, source_line int")
+    return store.latest(copies.drop("batch_id"), STORE_KEY, STORE_PREFER)
 
 
 def score_request_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
@@ -124,31 +123,34 @@ def score_request_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
         "request_id", "customer_id", "risk_probability", "risk_category", "model_name", "model_version")
 
 
-def daily_activity_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def daily_activity_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
     """Per-day rows, signed amount and distinct customers, kept up to date.
 
     Each batch adds pre-aggregated (day, customer) increments; distinct
-    customers are exact because the increments keep the customer key. After
-    each batch the days it touched are recomputed from all increments and
-    written as that batch's update. Late rows simply add to their day.
+    customers are exact because the increments keep the customer key. They are
+    stored by day: after each batch the days it touched, and no others, are read
+    and written as that batch's update. Late rows simply add to their day.
     Returns the day table over all increments.
     """
     use_utc(spark)
     work = _work(spark, "daily_activity_stream", work_dir)
     inc_root = f"{work}/increments"
-    stream = conform_transactions(_source(spark, tables_dir, "transactions"))
+    schema = f"{CUSTOMER_ID} string, rows bigint, amount double, batch_id bigint, day date"
+    stream = conform_transactions(_source(spark, tables_dir, "transactions", max_files))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         inc = batch.where(F.col(TIME).isNotNull()).groupBy(
             tp.utc_date(F.col(TIME)).alias("day"), F.col(CUSTOMER_ID)).agg(
             F.count(F.lit(1)).alias("rows"), F.sum(AMOUNT).alias("amount"))
-        inc.write.mode("overwrite").parquet(_batch_dir(inc_root, batch_id))
-        touched = spark.read.parquet(_batch_dir(inc_root, batch_id)).select("day").distinct()
-        updated = _day_table(spark.read.parquet(inc_root).join(touched, "day", "left_semi"))
+        inc.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(_batch_dir(inc_root, batch_id))
+        increments = _written(spark, inc_root, schema)
+        touched = [r["day"] for r in increments.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
+        updated = _day_table(increments.where(F.col("day").isin(touched)))
         updated.write.mode("overwrite").parquet(_batch_dir(f"{work}/updates", batch_id))
 
     _run(stream.writeStream.foreachBatch(per_batch), f"{work}/checkpoint")
-    return _day_table(_written(spark, inc_root, f"day date, {CUSTOMER_ID} string, rows bigint, amount double"))
+    return _day_table(_written(spark, inc_root, schema))
 
 
 def _day_table(increments: DataFrame) -> DataFrame:
