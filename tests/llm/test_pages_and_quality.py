@@ -91,6 +91,13 @@ def test_contamination(spark):
     assert {r.n_hit for r in find_contamination(table, benchmark.limit(0)).collect()} == {0}
 
 
+def test_contaminated_rows_that_are_repeated(spark):
+    passage = " ".join(f"w{i}" for i in range(13))
+    rows = spark.createDataFrame([(1, f"a b {passage}")] * 3 + [(2, passage), (3, "none")], "doc_id long, text string")
+    found = find_contamination(rows, spark.createDataFrame([("item", passage)], "item_id string, text string"))
+    assert sorted((r.doc_id, r.n_hit) for r in found.collect()) == [(1, 13)] * 3 + [(2, 13), (3, 0)]
+
+
 def test_proximity(spark):
     docs = spark.createDataFrame([(1, "red the green blue"), (2, "red one two three four green blue"), (3, "red green blue")], "doc_id long, text string")
     phrase = spark.sql(

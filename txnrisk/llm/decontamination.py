@@ -98,7 +98,9 @@ def find_phrases(index: DataFrame, rarest: DataFrame, slack: int = 0) -> DataFra
     if slack == 0:
         at = F.col("before") - F.col("place") + 1
         seen = hits.withColumn("exact", (at >= 1) & (F.slice("around", F.greatest(at, F.lit(1)), F.size("phrase")) == F.col("phrase")))
-        lists = seen.groupBy(*DOCUMENT, "phrase", "items", "lists", "start").agg(F.count(F.lit(1)).alias("n"), F.min("exact").alias("exact"))
+        # repeated rows repeat their postings, so places are counted, one bit each
+        places = F.bit_count(F.bit_or(F.expr("shiftleft(1, place)")))
+        lists = seen.groupBy(*DOCUMENT, "phrase", "items", "lists", "start").agg(places.alias("n"), F.min("exact").alias("exact"))
         found = lists.where("n = lists and exact")
     else:
         seen = hits.where(F.size(F.array_except("phrase", "around")) == 0)
