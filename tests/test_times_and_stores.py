@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from txnrisk.operators.customers import rfm_features, rfm_month_end_history
 from txnrisk.operators.requests import decode
 from txnrisk.operators.sketches import approx_cardinality, approx_top_values
+from txnrisk.plans.ingest import ingest_lines
 from txnrisk.plans.scoring import score_request_batch
 from txnrisk.plans.segments import label_transactions
 from txnrisk.schema import TRANSACTION_FIELDS
@@ -75,6 +76,17 @@ def test_lines_with_two_carriage_returns_or_infinite_amounts_are_rejected(spark)
     assert {r.line_no: r.outcome for r in drops.judge_lines(rows).collect()} == {2: "accepted", 3: "bad_number", 4: "bad_number"}
 
 
+def test_bad_headers_are_quarantined(spark, tmp_path):
+    data = "T{0},B,A,S,C,KES,404,P,P,x,CHN-1,5,5,2025-10-02T14:03:22Z,2,0"
+    names = ",".join(n for n, _ in TRANSACTION_FIELDS)
+    rows = [("a", 1, "\ufeff" + names + "\r"), ("a", 2, data.format(1)), ("b", 1, names.lower()), ("b", 2, data.format(2)), ("b", 3, "x,y")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    kept = ingest_lines(spark, lines, str(tmp_path / "store"), str(tmp_path / "quarantine"))
+    assert sorted(r.TransactionId for r in kept.collect()) == ["T1", "T2"]
+    bad = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert sorted((r.file_name, r.line_no, r.reason) for r in bad) == [("b", 1, "header"), ("b", 3, "field_count")]
+
+
 def test_estimates_at_any_size(spark):
     rows = spark.range(300_000).selectExpr(
         "if(id % 3 = 0, 'hot', cast(id AS string)) AS a", "if(id % 2 = 0, null, cast(id % 7 AS string)) AS b", "cast(null AS string) AS c")

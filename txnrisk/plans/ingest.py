@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnrisk.session import input_key, run_id, use_utc, workspace_path
+from txnrisk.session import ensure_checkpoint_dir, input_key, run_id, use_utc, workspace_path
 from txnrisk.sources import drops, store
 from txnrisk.sources.tables import read_txn_drops
 
@@ -13,15 +13,16 @@ STORE_PREFER = ["source_file", "source_line"]
 
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, store_dir: str, quarantine_dir: str) -> DataFrame:
-    """Judge lines, quarantine rejects, upsert the latest accepted copies.
+    """Judge lines, quarantine rejects and bad headers, upsert the latest accepted copies.
 
     Returns the accepted transactions of these lines (one per TransactionId).
     Re-running on the same lines writes the same quarantine and leaves the
     store's content unchanged.
     """
     judged = drops.judge_lines(lines)
-    drops.rejected_lines(judged).write.mode("overwrite").parquet(quarantine_dir)
-    accepted = drops.accepted_transactions(judged)
+    drops.rejected_lines(judged).union(drops.bad_headers(lines)).write.mode("overwrite").parquet(quarantine_dir)
+    ensure_checkpoint_dir(spark)
+    accepted = drops.accepted_transactions(judged).checkpoint()  # read twice below
     path = store.upsert(spark, store_dir, accepted, STORE_KEY, STORE_PREFER)
     return spark.read.parquet(path).join(accepted.select("TransactionId"), "TransactionId", "left_semi")
 

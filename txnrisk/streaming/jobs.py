@@ -80,8 +80,9 @@ def transaction_file_stream(spark: SparkSession, tables_dir: str, work_dir: str
     work = _work(spark, "transaction_file_stream", work_dir)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        judged = drops.judge_lines(batch.select("file_name", "line_no", "line")).persist()
-        drops.rejected_lines(judged).write.mode("overwrite").parquet(_batch_dir(f"{work}/quarantine", batch_id))
+        lines = batch.select("file_name", "line_no", "line")
+        judged = drops.judge_lines(lines).persist()
+        drops.rejected_lines(judged).union(drops.bad_headers(lines)).write.mode("overwrite").parquet(_batch_dir(f"{work}/quarantine", batch_id))
         drops.accepted_transactions(judged).write.mode("overwrite").parquet(_batch_dir(f"{work}/transactions", batch_id))
         judged.unpersist()
 
