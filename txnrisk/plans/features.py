@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +14,7 @@ from txnrisk.schema import (
     AMOUNT, CUSTOMER_ID, MATRIX_CATEGORICAL, MATRIX_NUMERIC, NUMERIC_COLUMNS, TARGET,
     TEXT_COLUMNS, TIME, WOE_FEATURES,
 )
-from txnrisk.session import ensure_checkpoint_dir, input_key, use_utc, workspace_path
+from txnrisk.session import ensure_checkpoint_dir, new_output, use_utc
 from txnrisk.sources.outputs import write_parquet
 from txnrisk.sources.tables import read_transactions
 
@@ -155,7 +155,7 @@ def one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     txn = read_transactions(spark, tables_dir)
     cols = ["ProductCategory", "ChannelId"]
     model = enc.OneHotLevels(inputCols=cols).fit(txn)
-    model.write().overwrite().save(workspace_path(spark, "encoders", "one_hot", input_key(tables_dir)))
+    model.save(new_output(spark, tables_dir, "encoders", "one_hot"))
     return model.transform(txn).select("TransactionId", *[f"{c}_onehot" for c in cols])
 
 
@@ -165,7 +165,7 @@ def label_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     txn = read_transactions(spark, tables_dir)
     cols = ["ProductCategory", "ChannelId"]
     model = enc.LevelIndexer(inputCols=cols).fit(txn)
-    model.write().overwrite().save(workspace_path(spark, "encoders", "label_encode", input_key(tables_dir)))
+    model.save(new_output(spark, tables_dir, "encoders", "label_encode"))
     return model.transform(txn).select("TransactionId", *[f"{c}_code" for c in cols])
 
 
@@ -174,7 +174,7 @@ def woe_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     txn = read_transactions(spark, tables_dir)
     table = enc.woe_table(txn, WOE_FEATURES, TARGET).select("feature", "level", "events", "non_events", "woe")
-    path = workspace_path(spark, "encoders", "woe", input_key(tables_dir))
+    path = new_output(spark, tables_dir, "encoders", "woe")
     write_parquet(table, path)
     return spark.read.parquet(path)
 
@@ -227,14 +227,10 @@ def transaction_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFram
     use_utc(spark)
     txn = read_transactions(spark, tables_dir)
     model = feature_matrix_pipeline().fit(txn)
-    model.write().overwrite().save(workspace_path(spark, "models", "feature_matrix", input_key(tables_dir)))
+    model.save(new_output(spark, tables_dir, "models", "feature_matrix"))
     return model.transform(txn).select("TransactionId", F.col(TARGET).cast("int"), "features")
 
 
-def load_feature_matrix_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    return PipelineModel.load(workspace_path(spark, "models", "feature_matrix", input_key(tables_dir)))
-
-
 def winsorize_amount(spark: SparkSession, tables_dir: str, lower: float = 0.01,
                      upper: float = 0.99) -> DataFrame:
     """Amounts clipped to their exact 1st and 99th percentiles."""
@@ -292,8 +288,8 @@ def customer_feature_table(spark: SparkSession, tables_dir: str, encoding: str =
     wide = customer_amounts(txn).join(habits, CUSTOMER_ID, "left").checkpoint()
     categories = ["ProductCategory", "ChannelId"]
     encoder = (enc.OneHotLevels if encoding == "one_hot" else enc.LevelIndexer)(inputCols=categories).fit(wide)
-    fitted = workspace_path(spark, "models", "customer_features", input_key(tables_dir))
-    encoder.write().overwrite().save(f"{fitted}/levels")
+    fitted = new_output(spark, tables_dir, "models", "customer_features")
+    encoder.save(f"{fitted}/levels")
     encoded = encoder.transform(wide)
 
     measures = {c: c for c in ("Total_Amount", "Avg_Amount", "Transaction_Count", "Std_Amount",

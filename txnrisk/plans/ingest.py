@@ -16,11 +16,11 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, store_dir: str, quaranti
     """Judge lines, quarantine rejects and bad headers, upsert the latest accepted copies.
 
     Returns the accepted transactions of these lines (one per TransactionId).
-    Re-running on the same lines writes the same quarantine and leaves the
-    store's content unchanged.
+    Re-running on the same lines leaves the store's content unchanged.
+    ``quarantine_dir`` must be a new folder.
     """
     judged = drops.judge_lines(lines)
-    drops.rejected_lines(judged).union(drops.bad_headers(lines)).write.mode("overwrite").parquet(quarantine_dir)
+    drops.rejected_lines(judged).union(drops.bad_headers(lines)).write.parquet(quarantine_dir)
     ensure_checkpoint_dir(spark)
     accepted = drops.accepted_transactions(judged).checkpoint()  # read twice below
     path = store.upsert(spark, store_dir, accepted, STORE_KEY, STORE_PREFER)

@@ -8,6 +8,7 @@ streaming checkpoints) below the shared folder that the cluster names in
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 
@@ -56,8 +57,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def run_id() -> str:
-    """A unique id for one run of a job."""
-    return uuid.uuid4().hex
+    """A unique id for one run of a job; later runs sort after earlier ones."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
+
+
+def new_output(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """A path that no run has written yet, for what a job makes from one input.
+
+    Jobs never replace what is there: the last folder by name is the newest output.
+    """
+    return workspace_path(spark, *parts, input_key(tables_dir), run_id())
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

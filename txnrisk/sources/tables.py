@@ -6,11 +6,12 @@ unused columns and pushes filters down to the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk.schema import TRANSACTION_FIELDS
+from txnrisk.sources.drops import NUMBER_TEXT
 from txnrisk.sources.outputs import CSV_OPTIONS
 from txnrisk.sources.store import exists
 
@@ -27,6 +28,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_any_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A headed CSV table of any columns. Empty fields and ``NA`` are missing; a column
+    is numeric when all its other fields are numbers, else text."""
+    rows = spark.read.options(**CSV_OPTIONS).csv(path)
+    rows = rows.select(*[F.when(~F.col(f"`{c}`").isin("", "NA"), F.col(f"`{c}`")).alias(c) for c in rows.columns])
+
+    def is_number(c: str) -> Column:
+        return F.col(f"`{c}`").rlike(NUMBER_TEXT) & (F.abs(F.col(f"`{c}`").try_cast("double")) < float("inf"))
+
+    other = rows.agg(*[F.count_if(~is_number(c)).alias(c) for c in rows.columns]).first()
+    return rows.select(*[F.col(f"`{c}`").cast("string" if n else "double").alias(c) for c, n in zip(rows.columns, other)])
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A short key of what ``rows`` holds, whatever their order."""
+    hashed = F.xxhash64(*rows.columns).cast("decimal(20,0)")
+    found = rows.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(hashed), F.lit(0)).alias("total")).first()
+    return f"{found['n']}:{found['total']}"
+
+
 def conform_transactions(df: DataFrame) -> DataFrame:
     """Cast a frame to the 16-column transaction schema, in table order.
 

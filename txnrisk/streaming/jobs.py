@@ -34,6 +34,12 @@ def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _work(spark: SparkSession, name: str, work_dir: str | None) -> str:
+    """The stream's folder: a new one, or that of the earlier run that ``work_dir`` names.
+
+    A replayed batch replaces its own folder there, so a folder of anything else is refused.
+    """
+    if work_dir and store.exists(spark, work_dir) and not store.exists(spark, f"{work_dir}/checkpoint"):
+        raise ValueError(f"{work_dir} exists but holds no stream to resume; name a new folder")
     return work_dir or workspace_path(spark, "streams", name, run_id())
 
 
