@@ -35,6 +35,23 @@ def test_templates_of_blocked_pages_are_rejected(spark):
     assert found == {i: "block" if i < 100 else "allow" for i, _ in rows}
 
 
+def verdicts(spark, paths, rules):
+    rows = spark.createDataFrame([(path, f"http://h.org{path}") for path in paths], "page_id string, url string")
+    return {r.page_id: r.verdict for r in judge_urls(rows, rules).collect()}
+
+
+def test_small_sections_keep_their_own_verdict(spark):
+    pages = lambda section, n: [f"/{section}/{i}" for i in range(n)]
+    found = verdicts(spark, pages("en", 10_000) + pages("de", 150) + pages("it", 150), [("block", "h.org/de/")])
+    assert {path for path, verdict in found.items() if verdict == "block"} == set(pages("de", 150))
+    for sections in (20, 100):
+        paths = [path for s in range(sections) for path in pages(f"s{s}", 50)]
+        found = verdicts(spark, paths, [("block", f"h.org/s0/{i}") for i in range(5, 50)])
+        assert {path for path, verdict in found.items() if verdict == "block"} == set(pages("s0", 50))
+    found = verdicts(spark, [f"/{i}" for i in range(500)], [("block", "h.org/499")])
+    assert [path for path, verdict in found.items() if verdict == "block"] == ["/499"]
+
+
 def arc(version, records):
     about = f"{version} 0 test\n".encode()
     out = [f"filedesc://x 0.0.0.0 20200101000000 text/plain {len(about)}\n".encode() + about]

@@ -4,12 +4,12 @@ Rules name a host and a path, such as ``example.net/en/``. A rule fits a URL on
 host or a subdomain whose path starts with the rule's; the longest fitting rule wins.
 
 URLs that no rule fits are judged by what the rules say about similar ones. The paths
-of every host form a tree. On each level, segments that are seldom seen under their
-parent become a wildcard, and so do branches that were blocked and allowed in shares
-like those of their parent, since they tell nothing apart. A template, the branch so
-obtained, is rejected if the share of blocked pages among its labelled ones, smoothed
-towards the share of the whole table, reaches ``PURITY``. Templates without labelled
-pages are allowed.
+of every host form a tree. On each level, branches whose pages were blocked, allowed and
+left out by the rules in shares like those of their parent become one wildcard, since
+they tell nothing apart; how many pages a branch has matters only for how sure that is.
+A template, the branch so obtained, is rejected if the share of blocked pages among its
+labelled ones, smoothed towards the share of the whole table, reaches ``PURITY``, and if
+most of its pages are blocked: a few rules do not speak for many pages that they leave out.
 
 Everything is counted on distinct (host, path) pairs, so a host with a third of all
 pages is dealt by path like any other. Null URLs and those without ``://`` have an empty
@@ -28,11 +28,11 @@ from txnrisk.llm.components import stored
 
 LEVELS = 3
 """Path segments that templates tell apart."""
-SELDOM = 0.02
-"""A segment with a smaller share of its parent's pages becomes a wildcard."""
+DOUBT = 0.05
+"""Chance, at most, that any branch of a parent is told apart though it is like the others."""
 PRIOR_PAGES = 5.0
 PURITY = 0.8
-SIGMAS = 2.0
+KINDS = ["blocked", "allowed", "unruled"]
 
 
 def _part(url: Column, group: int) -> Column:
@@ -64,25 +64,36 @@ def apply_rules(places: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFram
     return best.select(*places.columns, "best.rule", "best.ruling")
 
 
+def _like_parent() -> Column:
+    """Whether a branch's pages may be a random draw from its parent's.
+
+    The likelihood ratio bounds the chance of such a draw, and is that chance where all
+    pages are of one kind, so the test also holds for branches of a single page.
+    """
+    surprise = F.lit(0.0)
+    for kind in KINDS:
+        ratio = F.col(kind) / F.col("pages") * F.col("all_pages") / F.col(f"all_{kind}")
+        surprise += F.when(F.col(kind) > 0, F.col(kind) * F.log(ratio)).otherwise(0.0)
+    return surprise <= F.log(F.col("branches") / DOUBT)
+
+
+def _literal(segment: str) -> Column:
+    """``segment``, encoded where it looks like the wildcard."""
+    return F.when(F.col(segment) == "*", "%2A").otherwise(F.col(segment))
+
+
 def grow_templates(places: DataFrame) -> DataFrame:
-    """``host``, ``path``, ``pages``, ``blocked``, ``allowed`` with the ``template`` of every path."""
+    """``places`` (``host``, ``path``, ``pages`` and their number of each of ``KINDS``) with the ``template`` of every path."""
     segments = F.split(F.regexp_replace("path", "^/", ""), "/")
     tree = places.withColumns({"segments": segments, "template": F.lit("")})
-    counts = [F.sum(c).alias(c) for c in ("pages", "blocked", "allowed")]
+    counts = [F.sum(c).alias(c) for c in ("pages", *KINDS)]
     for level in range(LEVELS):
         tree = stored(tree.withColumn("segment", F.coalesce(F.get("segments", F.lit(level)), F.lit(""))), f"level-{level}")
-        parents = tree.groupBy("host", "template").agg(*counts)
-        parents = parents.select("host", "template", *[F.col(c).alias(f"all_{c}") for c in ("pages", "blocked", "allowed")])
-        branches = tree.groupBy("host", "template", "segment").agg(*counts).join(parents, ["host", "template"])
-
-        def alike(kind: str) -> Column:
-            """The branch's share of ``kind`` is within SIGMAS standard errors of its parent's."""
-            share = F.col(f"all_{kind}") / F.col("all_pages")
-            error = F.sqrt((share * (1 - share) + 1 / F.col("all_pages")) / F.col("pages"))
-            return F.abs(F.col(kind) / F.col("pages") - share) <= SIGMAS * error
-
-        merged = (F.col("pages") < SELDOM * F.col("all_pages")) | (alike("blocked") & alike("allowed"))
-        names = branches.select("host", "template", "segment", F.when(merged, "*").otherwise(F.col("segment")).alias("branch"))
+        branches = tree.groupBy("host", "template", "segment").agg(*counts)
+        parents = branches.groupBy("host", "template").agg(
+            F.count(F.lit(1)).alias("branches"), *[F.sum(c).alias(f"all_{c}") for c in ("pages", *KINDS)])
+        branches = branches.join(parents, ["host", "template"])
+        names = branches.select("host", "template", "segment", F.when(_like_parent(), "*").otherwise(_literal("segment")).alias("branch"))
         tree = tree.join(names, ["host", "template", "segment"]).withColumn("template", F.concat("template", F.lit("/"), "branch"))
         tree = tree.drop("segment", "branch")
     return tree.drop("segments")
@@ -92,13 +103,15 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``template`` of every row."""
     parsed = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     places = apply_rules(parsed.groupBy("host", "path").agg(F.count(F.lit(1)).alias("pages")), rules)
-    ruled = lambda verdict: F.when(F.col("ruling") == verdict, F.col("pages")).otherwise(0)
-    tree = stored(grow_templates(places.withColumns({"blocked": ruled("block"), "allowed": ruled("allow")})), "tree")
+    ruled = lambda verdict: F.when(F.col("ruling").eqNullSafe(F.lit(verdict)), F.col("pages")).otherwise(0)
+    places = places.withColumns({"blocked": ruled("block"), "allowed": ruled("allow"), "unruled": ruled(None)})
+    tree = stored(grow_templates(places), "tree")
     total = tree.agg(F.sum("blocked").alias("b"), F.sum("allowed").alias("a")).first()
     prior = (total["b"] or 0) / max(1, (total["b"] or 0) + (total["a"] or 0))
     labelled = F.sum("blocked") + F.sum("allowed")
     purity = (F.sum("blocked") + PRIOR_PAGES * prior) / (labelled + PRIOR_PAGES)
-    templates = tree.groupBy("host", "template").agg(((labelled > 0) & (purity >= PURITY)).alias("rejected"))
+    most = 2 * F.sum("blocked") > F.sum("pages")
+    templates = tree.groupBy("host", "template").agg((most & (purity >= PURITY)).alias("rejected"))
     judged = tree.join(templates, ["host", "template"]).select(
         "host", "path", "template", "rule",
         F.coalesce("ruling", F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict"))
