@@ -52,6 +52,12 @@ def test_small_sections_keep_their_own_verdict(spark):
     assert [path for path, verdict in found.items() if verdict == "block"] == ["/499"]
 
 
+def test_sections_differ_at_any_depth(spark):
+    paths = [f"/a/b/c/d/{section}/{i}/" for section in ("ads", "news") for i in range(100)]
+    rules = [(verdict, f"h.org/a/b/c/d/{section}/{i}/") for verdict, section in (("block", "ads"), ("allow", "news")) for i in range(10, 100)]
+    assert verdicts(spark, paths, rules) == {path: "block" if "/ads/" in path else "allow" for path in paths}
+
+
 def arc(version, records):
     about = f"{version} 0 test\n".encode()
     out = [f"filedesc://x 0.0.0.0 20200101000000 text/plain {len(about)}\n".encode() + about]

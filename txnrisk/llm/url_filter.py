@@ -10,6 +10,8 @@ they tell nothing apart; how many pages a branch has matters only for how sure t
 A template, the branch so obtained, is rejected if the share of blocked pages among its
 labelled ones, smoothed towards the share of the whole table, reaches ``PURITY``, and if
 most of its pages are blocked: a few rules do not speak for many pages that they leave out.
+A template grows level by level, to any depth, until no split is possible any more or none
+could change a verdict, since it lacks blocked pages or pages that no rule fits.
 
 Everything is counted on distinct (host, path) pairs, so a host with a third of all
 pages is dealt by path like any other. Null URLs and those without ``://`` have an empty
@@ -26,8 +28,6 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.components import stored
 
-LEVELS = 3
-"""Path segments that templates tell apart."""
 DOUBT = 0.05
 """Chance, at most, that any branch of a parent is told apart though it is like the others."""
 PRIOR_PAGES = 5.0
@@ -77,6 +77,17 @@ def _like_parent() -> Column:
     return surprise <= F.log(F.col("branches") / DOUBT)
 
 
+def _may_split() -> Column:
+    """Whether a branch on this level or below can be unlike its parent, and a verdict depend on it.
+
+    Only paths that go on can part from the others. The bounds are those of the surprise
+    in ``_like_parent``: of any branch of such paths, and of all the paths but those.
+    """
+    surprise = sum(F.when(F.col(f"all_{k}") > 0, F.col(f"deeper_{k}") * F.log(F.col("all_pages") / F.col(f"all_{k}"))).otherwise(0.0) for k in KINDS)
+    most = F.greatest(surprise, F.col("deeper_pages"))
+    return (F.col("all_blocked") > 0) & (F.col("all_unruled") > 0) & (most > F.log(F.lit(2 / DOUBT)))
+
+
 def _literal(segment: str) -> Column:
     """``segment``, encoded where it looks like the wildcard."""
     return F.when(F.col(segment) == "*", "%2A").otherwise(F.col(segment))
@@ -87,16 +98,24 @@ def grow_templates(places: DataFrame) -> DataFrame:
     segments = F.split(F.regexp_replace("path", "^/", ""), "/")
     tree = places.withColumns({"segments": segments, "template": F.lit("")})
     counts = [F.sum(c).alias(c) for c in ("pages", *KINDS)]
-    for level in range(LEVELS):
+    grown, level = None, 0
+    while True:
         tree = stored(tree.withColumn("segment", F.coalesce(F.get("segments", F.lit(level)), F.lit(""))), f"level-{level}")
-        branches = tree.groupBy("host", "template", "segment").agg(*counts)
+        deeper = [F.sum(F.when(F.size("segments") > level, F.col(c)).otherwise(0)).alias(f"deeper_{c}") for c in ("pages", *KINDS)]
+        branches = tree.groupBy("host", "template", "segment").agg(*counts, *deeper)
         parents = branches.groupBy("host", "template").agg(
-            F.count(F.lit(1)).alias("branches"), *[F.sum(c).alias(f"all_{c}") for c in ("pages", *KINDS)])
-        branches = branches.join(parents, ["host", "template"])
+            F.count(F.lit(1)).alias("branches"), *[F.sum(c).alias(f"all_{c}") for c in ("pages", *KINDS)],
+            *[F.sum(f"deeper_{c}").alias(f"deeper_{c}") for c in ("pages", *KINDS)])
+        growing = stored(parents.where(_may_split()).drop(*[f"deeper_{c}" for c in ("pages", *KINDS)]), f"growing-{level}")
+        done = tree.join(growing, ["host", "template"], "left_anti").select(*places.columns, "template")
+        grown = done if grown is None else grown.union(done)
+        if growing.isEmpty():
+            return grown
+        branches = branches.join(growing, ["host", "template"])
         names = branches.select("host", "template", "segment", F.when(_like_parent(), "*").otherwise(_literal("segment")).alias("branch"))
         tree = tree.join(names, ["host", "template", "segment"]).withColumn("template", F.concat("template", F.lit("/"), "branch"))
         tree = tree.drop("segment", "branch")
-    return tree.drop("segments")
+        level += 1
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
