@@ -60,6 +60,12 @@ def test_near_duplicates_of_many_versions_and_without_rows(spark):
     assert find_near_duplicates(frame(spark, rows).limit(0)).count() == 0
 
 
+def test_rows_without_an_id_hide_no_near_duplicates(spark):
+    text = " ".join(f"word{i}" for i in range(100))
+    rows = spark.createDataFrame([(None, text), (2, text), (1, text + " end")], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.component_id for r in find_near_duplicates(rows).collect()} == {None: None, 1: 1, 2: 1}
+
+
 def test_exact_duplicates(spark):
     rows = [(5, "a  b\n"), (3, "a b "), (9, "a\tb "), (4, "A b "), (7, None), (8, ""), (2, "x" * 200_000), (2, "x" * 200_000), (None, "z")]
     found = sorted((r.doc_id or -1, r.keep_id or -1, r.group_size, r.kept) for r in find_exact_duplicates(frame(spark, rows)).collect())

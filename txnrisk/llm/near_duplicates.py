@@ -87,7 +87,8 @@ def _describe(docs: DataFrame) -> DataFrame:
     """Size, set hash and index entries of every document.
 
     A task gives entries only to the first document with a given set, so that a
-    set which many documents share reaches each entry once per task.
+    set which many documents share reaches each entry once per task. Rows without
+    an id link with nothing and get none.
     """
     source = docs.select("doc_id", F.col("text").cast("string"))
 
@@ -97,10 +98,11 @@ def _describe(docs: DataFrame) -> DataFrame:
             data, offsets = utf8_view(batch.column(1))
             for a, b in row_blocks(offsets, BLOCK_BYTES):
                 hashes, sizes, entries = [], [], []
-                for shingles in shingle_sets(data, offsets[a:b + 1]):
+                for shingles, known in zip(shingle_sets(data, offsets[a:b + 1]), batch.column(0)[a:b].is_valid().to_pylist()):
                     whole = int(mix(shingles).sum(dtype=np.uint64))
-                    entries.append(np.zeros(0, np.uint64) if whole in seen else index_entries(shingles))
-                    seen.add(whole)
+                    entries.append(index_entries(shingles) if known and whole not in seen else np.zeros(0, np.uint64))
+                    if known:
+                        seen.add(whole)
                     hashes.append(whole)
                     sizes.append(len(shingles))
                 if len(seen) > SEEN:
