@@ -4,9 +4,12 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from txnrisk.llm.exact_duplicates import drop_exact_duplicates, find_exact_duplicates
 from txnrisk.llm.near_duplicates import find_near_duplicates
-from txnrisk.llm.repeated_spans import remove_repeated_spans
+from txnrisk.llm.repeated_spans import judge_cores, remove_repeated_spans
 
 DOCS = "doc_id long, text string, kept string, entries int"  # two names that results use too
 
@@ -102,3 +105,34 @@ def test_repeated_spans_equal_brute_force(spark):
     found = {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in remove_repeated_spans(frame(spark, rows)).collect()}
     assert found == without_repeats(rows)
     assert remove_repeated_spans(frame(spark, rows).limit(0)).count() == 0
+
+
+def test_repeated_spans_of_common_lines(spark):
+    rng = random.Random(4)
+    line = "All rights reserved. " * 3 + "".join(rng.choice("abcdefgh ") for _ in range(50))
+    around = lambda: "".join(rng.choice("xyz") for _ in range(rng.randrange(3))) + rng.choice(["", "same words before or after the line"])
+    rows = [(i, f"{i} {around()}{line}{around()} {i}") for i in range(200)]
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "7")
+    try:
+        found = {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in remove_repeated_spans(frame(spark, rows), group_rows=10).collect()}
+    finally:
+        spark.conf.set(name, before)
+    assert found == without_repeats(rows)
+
+
+def test_rows_of_a_common_core_are_not_held():
+    held = 0
+
+    def batches():
+        nonlocal held
+        for i in range(50):
+            held += 1
+            yield pa.RecordBatch.from_pydict({
+                "core": np.full(10, 5), "doc_id": np.arange(10) + 10 * i, "start": np.full(10, 40), "low": np.zeros(10, np.int32),
+                "high": np.full(10, 34, np.int32), "flanks": [b"x" * 68] * 10})
+
+    for _ in judge_cores(batches(), 30):
+        assert held <= 4
+        held = 0

@@ -19,7 +19,9 @@ are judged on the input, whole texts, and never reach across documents.
 A task keeps one row for a segment that repeats within a batch, so text that a
 third of all documents share is shuffled once per batch. Before step 3, segments are
 dealt by a core of two thirds of a string, not by the anchor alone, which splits the
-groups of short common lines by what surrounds them.
+groups of short common lines by what surrounds them. A core that still has more than
+``GROUP_ROWS`` rows is not compared in one task: the hashes of the strings around it are
+counted instead, so neither memory nor the comparison depends on how common a line is.
 
 Null and empty texts have nothing to remove. Rows without a ``doc_id`` are left as they
 are. Repeated rows with one id and text count as one document and get equal results.
@@ -43,6 +45,8 @@ GRAMS = LENGTH - GRAM + 1
 FLANK = (LENGTH - GRAM) // 2
 CORE = LENGTH - FLANK
 """Strings that start up to FLANK bytes before a core of this length contain it."""
+GROUP_ROWS = 1 << 16
+"""Rows of one core that a task holds to compare them."""
 BLOCK = 1 << 20
 PLACE = np.uint64((1 << 21) - 1)
 REPEAT, SEGMENT = 0, 1
@@ -267,41 +271,83 @@ def _compare(table: pa.Table) -> tuple[np.ndarray, ...]:
     return doc[found], first[found], last[found] + LENGTH - first[found]
 
 
-def _compare_cores(cores: DataFrame) -> DataFrame:
-    """Removed stretches, from all cores that occur more than once."""
-    rows = cores.repartition("core").sortWithinPartitions("core")
+def _list_strings(rows: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Hash, document and start of all strings around the cores."""
+    core, doc, start, low, high = (rows[c].to_numpy() for c in ("core", "doc_id", "start", "low", "high"))
+    flanks = np.frombuffer(b"".join(rows["flanks"].to_pylist()), np.uint8).reshape(len(core), 2 * FLANK)
+    numbers = RunningHash.number[flanks] * RunningHash.power[1:2 * FLANK + 1]
+    left, right = np.zeros((2, len(core), FLANK + 1), np.uint64)
+    np.cumsum(numbers[:, :FLANK], axis=1, out=left[:, 1:])
+    np.cumsum(numbers[:, FLANK:], axis=1, out=right[:, 1:])
+    r = np.arange(FLANK + 1)
+    row, r = np.nonzero((low[:, None] <= r) & (r <= high[:, None]))
+    return mix(core.view(np.uint64)[row] + left[row, r] + right[row, FLANK - r]), doc[row], start[row] - r
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: list[pa.RecordBatch] = []
 
-        def flush(table: pa.Table) -> pa.RecordBatch:
-            return _table("doc_id long, start long, size long", *_compare(table))
+FOUND_SCHEMA = "string long, doc_id long, start long, size long"
 
-        for batch in batches:
-            core = batch.column(0).to_numpy()
-            cut = int(np.searchsorted(core, core[-1])) if len(core) else 0
-            if cut or rest and len(core) and rest[-1].column(0)[-1].as_py() != core[0]:
-                yield flush(pa.Table.from_batches([*rest, batch.slice(0, cut)]))
-                rest = []
-            rest.append(batch.slice(cut))
-        if rest:
-            yield flush(pa.Table.from_batches(rest))
 
-    return rows.mapInArrow(run, "doc_id long, start long, size long")
+def judge_cores(batches: Iterator[pa.RecordBatch], group_rows: int) -> Iterator[pa.RecordBatch]:
+    """Removed stretches, from rows in the order of their cores.
+
+    Of a core with more than ``group_rows`` rows, all strings are given out, with size 0.
+    """
+    rest: list[pa.RecordBatch] = []  # of the core that the next batch may go on with
+    large = None
+
+    def compare(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        doc, start, size = _compare(pa.Table.from_batches(rows))
+        return _table(FOUND_SCHEMA, np.zeros(len(doc)), doc, start, size)
+
+    def spell(rows: pa.RecordBatch) -> pa.RecordBatch:
+        string, doc, start = _list_strings(rows)
+        return _table(FOUND_SCHEMA, string, doc, start, np.zeros(len(doc)))
+
+    for batch in batches:
+        core = batch.column(0).to_numpy()
+        if large is not None:
+            more = int(np.searchsorted(core, large, side="right"))
+            if more:
+                yield spell(batch.slice(0, more))
+            batch, core = batch.slice(more), core[more:]
+        if not len(core):
+            continue
+        cut = int(np.searchsorted(core, core[-1]))
+        if cut or rest and rest[-1].column(0)[-1].as_py() != core[0]:
+            yield compare([*rest, batch.slice(0, cut)])
+            rest = []
+        rest.append(batch.slice(cut))
+        if sum(map(len, rest)) > group_rows:
+            yield from map(spell, rest)
+            rest, large = [], core[-1]
+    if rest:
+        yield compare(rest)
+
+
+def _compare_cores(cores: DataFrame, group_rows: int) -> DataFrame:
+    """Removed stretches, from all cores that occur more than once."""
+    rows = cores.repartition("core").sortWithinPartitions("core")
+    found = stored(rows.mapInArrow(lambda batches: judge_cores(batches, group_rows), FOUND_SCHEMA), "compared")
+    strings, place = found.where("size = 0").select("string", "doc_id", "start"), F.struct("doc_id", "start")
+    earliest = strings.groupBy("string").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    earliest = stored(earliest.where("first < last").select("string", "first"), "earliest")
+    later = strings.join(earliest, "string").where(place > F.col("first"))
+    return found.where("size > 0").select("doc_id", "start", "size").union(
+        later.select("doc_id", "start", F.lit(LENGTH).cast("long").alias("size")))
 
 
-def find_repeated_spans(docs: DataFrame) -> DataFrame:
+def find_repeated_spans(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     """``doc_id``, ``start`` and ``size`` in bytes of stretches to remove; they may overlap."""
     bound_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null and text is not null")
     sorted_out = stored(_sort_out(_find_segments(docs)), "segments")
-    compared = _compare_cores(_cut_cores(docs, sorted_out.where(f"kind = {SEGMENT}")))
+    compared = _compare_cores(_cut_cores(docs, sorted_out.where(f"kind = {SEGMENT}")), group_rows)
     return sorted_out.where(f"kind = {REPEAT}").select("doc_id", "start", "size").union(compared)
 
 
-def remove_repeated_spans(docs: DataFrame) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the remaining bytes."""
-    spans = find_repeated_spans(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
+    spans = find_repeated_spans(docs, group_rows).groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(spans, "doc_id", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
