@@ -69,6 +69,12 @@ def test_rows_without_an_id_hide_no_near_duplicates(spark):
     assert {r.doc_id: r.component_id for r in find_near_duplicates(rows).collect()} == {None: None, 1: 1, 2: 1}
 
 
+def test_near_duplicates_of_an_id_with_two_texts(spark):
+    one, other = (" ".join(f"{name}{i}" for i in range(100)) for name in ("one", "other"))
+    rows = spark.createDataFrame([(1, one), (5, one), (5, other), (7, other + " end")], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.component_id for r in find_near_duplicates(rows).collect()} == {1: 1, 5: 1, 7: 1}
+
+
 def test_exact_duplicates(spark):
     rows = [(5, "a  b\n"), (3, "a b "), (9, "a\tb "), (4, "A b "), (7, None), (8, ""), (2, "x" * 200_000), (2, "x" * 200_000), (None, "z")]
     found = sorted((r.doc_id or -1, r.keep_id or -1, r.group_size, r.kept) for r in find_exact_duplicates(frame(spark, rows)).collect())

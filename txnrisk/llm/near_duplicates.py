@@ -236,7 +236,10 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     known = described.where("n_shingles > 0 and doc_id is not null").select("doc_id", "n_shingles", "set_hash")
     classes = known.groupBy("n_shingles", "set_hash").agg(F.min("doc_id").alias("copy_of"))
     copies = stored(known.join(classes, ["n_shingles", "set_hash"]).where("doc_id != copy_of").select("doc_id", "copy_of").distinct(), "copies")
-    original = copies.groupBy("doc_id").agg(F.min("copy_of").alias("copy_of"))
+    # an id with several texts stands for itself: its copy has only one of them
+    several = known.groupBy("doc_id").agg(F.min("set_hash").alias("low"), F.max("set_hash").alias("high")).where("low < high")
+    several = stored(several.select("doc_id"), "several")
+    original = copies.groupBy("doc_id").agg(F.min("copy_of").alias("copy_of")).join(several, "doc_id", "left_anti")
 
     shared = stored(_shared_entries(described), "shared")
     pairs = shared.where("doc_id != first").select("first", "doc_id").distinct()
