@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm import (
-    byte_bpe, decontamination, exact_duplicates, near_duplicates, quality, repeated_spans, sharding, token_counts, url_filter,
+    byte_bpe, decontamination, exact_duplicates, fill_in_middle, mixing, near_duplicates, quality, repeated_spans, sharding, token_counts,
+    url_filter, whitening,
 )
 from txnrisk.sources.tables import table_path
 
@@ -88,3 +89,26 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document stays of every group of equal texts."""
     return exact_duplicates.find_exact_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, one row each, with the check values of the fit."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    rows = whitening.transform(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*[F.lit(share) for share in model.explained]).cast("array<double>")
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with digests of the result and of the text restored from it."""
+    made = fill_in_middle.restore(fill_in_middle.fill_in_middle(_table(spark, tables_dir, "documents")))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a training mix with weighted sources takes of every document."""
+    return mixing.mix(_table(spark, tables_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
