@@ -60,13 +60,33 @@ def test_pricing_strategy_is_a_category_when_decoded(spark):
     assert [r.PricingStrategy for r in decode(rows, keep=[], as_sent=True).collect()] == [2.5, 4.0]
 
 
+def versions(spark, *rows):
+    return spark.createDataFrame(rows, "id int, version int, value string").coalesce(1)
+
+
 def test_store_goes_on_after_a_killed_write(spark, tmp_path):
-    root = str(tmp_path / "store")
-    rows = lambda value: spark.createDataFrame([(1, 1, value)], "id int, version int, value string")
-    store.upsert(spark, root, rows("a"), ["id"], ["version"])
+    root, how = str(tmp_path / "store"), (["id"], ["version"])
+    store.upsert(spark, root, versions(spark, (1, 1, "a")), *how)
     (tmp_path / "store" / "snapshot=0000000002").mkdir()
-    store.upsert(spark, root, rows("b"), ["id"], ["version"])
-    assert [r.value for r in store.read_current(spark, root).collect()] == ["b"]
+    (tmp_path / "store" / "part=0000000003").mkdir()
+    store.upsert(spark, root, versions(spark, (1, 1, "b")), *how)
+    assert [r.value for r in store.read_current(spark, root, *how).collect()] == ["b"]
+
+
+def test_a_small_upsert_writes_its_own_rows_only(spark, tmp_path):
+    root, how = tmp_path / "store", (["id"], ["version"])
+    assert store.read_current(spark, str(root), *how) is None
+    expected = {i: (1, f"first {i}") for i in range(5000)}
+    store.upsert(spark, str(root), versions(spark, *[(i, *row) for i, row in expected.items()]), *how)
+    for turn in range(2, 40):  # later, earlier and repeated versions of some rows, and new ones
+        batch = {i: (turn if i % 2 else 0, f"turn {turn}") for i in [*range(turn, 5000, 1000), 6000 + turn]}
+        found = store.upsert(spark, str(root), versions(spark, *[(i, *row) for i, row in batch.items()]), *how)
+        if turn == 2:
+            part, = root.glob("part=*/*.parquet")
+            assert spark.read.parquet(str(part)).count() == len(batch)
+        expected |= {i: max(row, expected.get(i, row)) for i, row in batch.items()}
+    assert {r.id: (r.version, r.value) for r in found.collect()} == expected
+    assert len(list(root.glob("snapshot=*"))) <= 2
 
 
 def test_lines_with_two_carriage_returns_or_infinite_amounts_are_rejected(spark):

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions import timeparts as tp
-from txnrisk.operators.ranking import exact_median
+from txnrisk.operators.ranking import exact_median, medians_by_weight
 from txnrisk.schema import AMOUNT, CUSTOMER_ID, TIME
 
 
@@ -42,41 +42,30 @@ def _zero_if_null(c: Column) -> Column:
 def rfm_measures(
     df: DataFrame,
     snapshot: dt.datetime | Column | None,
-    keys: list[str] | None = None,
     customer_col: str = CUSTOMER_ID,
     time_col: str = TIME,
     amount_col: str = AMOUNT,
 ) -> DataFrame:
     """Recency, Frequency, Monetary, MedianAmt, AvgAmt and StdAmt per customer.
 
-    ``snapshot`` is an instant, or a column (for per-row snapshots such as the
-    month-end history, grouped by ``keys``). Recency is the number of whole
-    24-hour periods from the customer's latest time to the snapshot (negative
-    when the latest time is after it, 0 with no time). Frequency counts rows;
-    the amount measures use non-null amounts and are 0 where undefined.
+    Recency is the number of whole 24-hour periods from the customer's latest
+    time to the instant ``snapshot`` (negative when the latest time is after it,
+    0 with no time). Frequency counts rows; the amount measures use non-null
+    amounts and are 0 where undefined.
     """
-    keys = list(keys or [])
-    groups = [*keys, customer_col]
     rows = df.where(F.col(customer_col).isNotNull())
     snap = snapshot if isinstance(snapshot, Column) else F.lit(snapshot).cast("timestamp")
-    if keys:
-        agg_snap = F.max(snap)
-    else:
-        agg_snap = snap
-    base = rows.groupBy(*groups).agg(
+    base = rows.groupBy(customer_col).agg(
         F.max(time_col).alias("_last"),
         F.count(F.lit(1)).alias("Frequency"),
         F.sum(amount_col).alias("_sum"),
         F.avg(amount_col).alias("_avg"),
         F.stddev_samp(amount_col).alias("_std"),
-        *([agg_snap.alias("_snap")] if keys else []),
     )
-    medians = exact_median(rows, groups, amount_col, name="_median")
-    joined = base.join(medians, groups, "left")
-    snap_col = F.col("_snap") if keys else snap
-    recency = F.coalesce(tp.elapsed_days(snap_col, F.col("_last")), F.lit(0))
-    return joined.select(
-        *groups,
+    medians = exact_median(rows, [customer_col], amount_col, name="_median")
+    recency = F.coalesce(tp.elapsed_days(snap, F.col("_last")), F.lit(0))
+    return base.join(medians, customer_col, "left").select(
+        customer_col,
         recency.cast("int").alias("Recency"),
         F.col("Frequency").cast("long"),
         _zero_if_null(F.col("_sum")).alias("Monetary"),
@@ -278,22 +267,47 @@ def rfm_month_end_history(df: DataFrame, customer_col: str = CUSTOMER_ID,
                           time_col: str = TIME, amount_col: str = AMOUNT) -> DataFrame:
     """Point-in-time RFM at the start of every month, from earlier rows only.
 
-    Each timed row is replicated to the month starts after it (a row feeds at
-    most the number of months in the span), then the RFM aggregates run grouped
-    by (snapshot, customer). The aggregates combine map-side, so the shuffle
-    carries one partial buffer per (snapshot, customer) and input partition.
+    Rows are aggregated once, by customer and month. A customer's months, at most as many as the
+    table has, then add up from one snapshot to the next. Medians take one ranking of each
+    customer's distinct amounts, which carry how often they had occurred by every snapshot.
     """
     starts = month_starts(df, time_col)
     timed = df.where(F.col(time_col).isNotNull() & F.col(customer_col).isNotNull())
-    if not starts:
-        empty = rfm_measures(timed.limit(0).withColumn("snapshot", F.col(time_col)),
-                             F.col("snapshot"), keys=["snapshot"], customer_col=customer_col,
-                             time_col=time_col, amount_col=amount_col)
-        return empty
-    snaps = F.array(*[F.timestamp_seconds(F.lit(int(s.timestamp()))) for s in starts])
-    exploded = timed.select(
-        "*", F.explode(F.filter(snaps, lambda s: s > F.col(time_col))).alias("snapshot")
-    )
-    out = rfm_measures(exploded, F.col("snapshot"), keys=["snapshot"], customer_col=customer_col,
-                       time_col=time_col, amount_col=amount_col)
-    return out
+    snaps = [F.timestamp_seconds(F.lit(int(s.timestamp()))) for s in starts]
+    # the number of the first snapshot after a row
+    first = sum(((s <= F.col(time_col)).cast("int") for s in snaps), F.lit(0))
+    timed = timed.select(F.col(customer_col), F.col(time_col), F.col(amount_col).cast("double").alias("_amount"), first.alias("_first"))
+
+    months = timed.groupBy(customer_col, "_first").agg(
+        F.max(time_col).alias("last"), F.count(F.lit(1)).alias("rows"), F.count("_amount").alias("n"),
+        F.coalesce(F.sum("_amount"), F.lit(0.0)).alias("total"), F.coalesce(F.var_pop("_amount") * F.count("_amount"), F.lit(0.0)).alias("squares"))
+    parts = ["last", "rows", "n", "total", "squares"]
+    series = months.groupBy(customer_col).agg(F.sort_array(F.collect_list(F.struct("_first", *parts))).alias("_months"))
+    at = F.explode(F.sequence(F.col("_months")[0]["_first"], F.lit(len(starts) - 1)))
+    at_snapshot = series.where(F.size("_months") > 0).select(customer_col, "_months", at.alias("_at")).select(
+        customer_col, "_at", F.aggregate(
+            F.filter("_months", lambda m: m["_first"] <= F.col("_at")),
+            F.struct(F.lit(None).cast("timestamp").alias("last"), *[F.lit(0).cast("long").alias(c) for c in ("rows", "n")],
+                     *[F.lit(0.0).alias(c) for c in ("total", "squares")]), _add_month).alias("_s"))
+
+    counts = timed.where(F.col("_amount").isNotNull()).groupBy(customer_col, "_amount").agg(
+        *[F.count_if(F.col("_first") <= i).alias(f"_n{i}") for i in range(len(starts))])
+    names = [f"_n{i}" for i in range(len(starts))]
+    medians = medians_by_weight(counts, [customer_col], "_amount", names).select(
+        F.col(customer_col).alias("_customer"), F.array(*[F.col(n) for n in names]).cast("array<double>").alias("_medians"))
+    joined = at_snapshot.join(medians, F.col(customer_col) == F.col("_customer"), "left")
+    n, total = F.col("_s.n"), F.col("_s.total")
+    snapshot = F.get(F.array(*snaps).cast("array<timestamp>"), F.col("_at"))
+    return joined.select(
+        snapshot.alias("snapshot"), customer_col, tp.elapsed_days(snapshot, F.col("_s.last")).cast("int").alias("Recency"),
+        F.col("_s.rows").alias("Frequency"), total.alias("Monetary"), _zero_if_null(F.get("_medians", F.col("_at"))).alias("MedianAmt"),
+        F.when(n > 0, total / n).otherwise(0.0).alias("AvgAmt"), F.when(n > 1, F.sqrt(F.col("_s.squares") / (n - 1))).otherwise(0.0).alias("StdAmt"))
+
+
+def _add_month(so_far: Column, month: Column) -> Column:
+    """Totals of two sets of rows; ``squares`` are summed squares about the mean, which never cancel."""
+    apart = F.try_divide(month["total"], month["n"]) - F.try_divide(so_far["total"], so_far["n"])
+    between = F.when((so_far["n"] > 0) & (month["n"] > 0), apart * apart * so_far["n"] * month["n"] / (so_far["n"] + month["n"])).otherwise(0.0)
+    return F.struct(F.greatest(so_far["last"], month["last"]).alias("last"),
+                    *[(so_far[c] + month[c]).alias(c) for c in ("rows", "n", "total")],
+                    (so_far["squares"] + month["squares"] + between).alias("squares"))

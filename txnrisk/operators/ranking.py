@@ -50,15 +50,21 @@ def rank_within(
     ``order`` are ranked in an arbitrary order among themselves, so callers
     make ``order`` total wherever ties could be told apart.
     """
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    summed = running_totals(df.withColumn("_w", w), keys, order, ["_w"], num_partitions)
+    return summed.select(*df.columns, F.col("_w_before").alias(BEFORE), F.col("_w_total").alias(TOTAL))
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], weights: Sequence[str],
+                   num_partitions: int | None = None) -> DataFrame:
+    """Add ``<weight>_before`` and ``<weight>_total`` to every row, for each of the whole-number columns ``weights``."""
     spark = df.sparkSession
     n = num_partitions or shuffle_partitions(spark)
-    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     keys = list(keys)
     order_cols = _cols(order)
 
     ranged = (
-        df.withColumn("_w", w)
-        .repartitionByRange(n, *[F.col(k) for k in keys], *order_cols)
+        df.repartitionByRange(n, *[F.col(k) for k in keys], *order_cols)
         .withColumn("_pid", F.spark_partition_id())
     )
     local = Window.partitionBy("_pid", *keys).orderBy(*order_cols).rowsBetween(
@@ -69,16 +75,16 @@ def rank_within(
     # the tagged rows are written once to the shared checkpoint folder; a
     # reliable checkpoint also survives executor loss.
     ensure_checkpoint_dir(spark)
-    tagged = ranged.withColumn("_local", F.sum("_w").over(local)).checkpoint(eager=True)
+    tagged = ranged.select("*", *[F.sum(w).over(local).alias(f"_local_{w}") for w in weights]).checkpoint(eager=True)
 
-    blocks = tagged.groupBy("_pid", *keys).agg(F.sum("_w").alias("_block"))
+    blocks = tagged.groupBy("_pid", *keys).agg(*[F.sum(w).alias(f"_block_{w}") for w in weights])
     by_key = Window.partitionBy(*keys)
     earlier = by_key.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(
         F.col("_pid").alias("_bpid"),
         *[F.col(k).alias(f"_b_{k}") for k in keys],
-        F.coalesce(F.sum("_block").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_block").over(by_key).alias(TOTAL),
+        *[F.coalesce(F.sum(f"_block_{w}").over(earlier), F.lit(0)).alias(f"_offset_{w}") for w in weights],
+        *[F.sum(f"_block_{w}").over(by_key).alias(f"{w}_total") for w in weights],
     )
     cond = tagged["_pid"] == blocks["_bpid"]
     for k in keys:
@@ -86,8 +92,8 @@ def rank_within(
     joined = tagged.join(blocks, cond, "inner")
     return joined.select(
         *df.columns,
-        (F.col("_offset") + F.col("_local") - F.col("_w")).alias(BEFORE),
-        F.col(TOTAL),
+        *[(F.col(f"_offset_{w}") + F.col(f"_local_{w}") - F.col(w)).alias(f"{w}_before") for w in weights],
+        *[F.col(f"{w}_total") for w in weights],
     )
 
 
@@ -168,6 +174,22 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "me
     return quantiles_wide(df, keys, value, {name: 0.5})
 
 
+def medians_by_weight(df: DataFrame, keys: Sequence[str], value: str, weights: Sequence[str]) -> DataFrame:
+    """Exact medians of ``value`` per group, one for each way of counting its rows.
+
+    Every column of ``weights`` says how often a row counts. All medians come from one ranking; each is named after its
+    column, and null where nothing counts.
+    """
+    ranked = running_totals(df.where(F.col(value).isNotNull()), keys, [value], weights)
+    picks = []
+    for w in weights:
+        start, end, total = F.col(f"{w}_before"), F.col(f"{w}_before") + F.col(w), F.col(f"{w}_total")
+        for side, place in (("lo", F.floor((total - 1) / 2)), ("hi", F.floor(total / 2))):
+            picks.append(F.max(F.when((start <= place) & (place < end), F.col(value))).alias(f"_{side}_{w}"))
+    found = ranked.groupBy(*keys).agg(*picks)
+    return found.select(*keys, *[(F.col(f"_lo_{w}") + (F.col(f"_hi_{w}") - F.col(f"_lo_{w}")) / 2).alias(w) for w in weights])
+
+
 def commonest(df: DataFrame, keys: Sequence[str], value: str, name: str = "mode") -> DataFrame:
     """Commonest non-null ``value`` per group; ties go to the smallest value.
 

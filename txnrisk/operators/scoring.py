@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.operators.encoders import MedianImputerModel, ModeImputerModel
@@ -29,18 +29,19 @@ class Scorer:
     numeric: dict[str, tuple[float, float, float, float]] = field(default_factory=dict)  # weight, center, scale, fill
     levels: dict[str, dict[str, float]] = field(default_factory=dict)
 
-    def logit(self) -> Column:
-        z = F.lit(self.intercept)
+    def terms(self) -> dict[str, Column]:
+        """What each input adds to the logit."""
+        found = {}
         for col, (w, center, scale, fill) in self.numeric.items():
             x = F.coalesce(F.col(col).cast("double"), F.lit(fill))
-            z = z + F.lit(w) * (x - F.lit(center)) / F.lit(scale)
+            found[col] = F.lit(w) * (x - F.lit(center)) / F.lit(scale)
         for col, weights in self.levels.items():
-            if not weights:
-                continue
             lookup = F.create_map(*[x for lv, w in weights.items() for x in (F.lit(lv), F.lit(w))])
-            value = F.col(col).cast("string")
-            z = z + F.coalesce(F.try_element_at(lookup, value), F.lit(0.0))
-        return z
+            found[col] = F.coalesce(F.try_element_at(lookup, F.col(col).cast("string")), F.lit(0.0))
+        return found
+
+    def logit(self) -> Column:
+        return sum(self.terms().values(), F.lit(self.intercept))
 
     def probability(self) -> Column:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.logit()))
@@ -109,6 +110,29 @@ def credit_score(p: Column, scale_min: int = 300, scale_max: int = 850) -> Colum
     return F.when(ok, F.floor(F.lit(float(scale_max)) - p * F.lit(float(scale_max - scale_min)) + F.lit(0.5))).cast("int")
 
 
+def gains_table(df: DataFrame, label: str, score: str, keys: list[str], parts: int = 10) -> DataFrame:
+    """Per group and part of its rows, from the highest scores down: what share of class 1 it holds.
+
+    A row's part follows from the number of rows with a higher score, so equal scores share one.
+    Scores are counted first and ranked over range partitions; the sums over parts run over ``parts`` rows a group.
+    """
+    hit = F.col(label) == 1
+    counts = df.groupBy(*keys, score).agg(F.count(F.lit(1)).alias("_rows"), F.count_if(hit).alias("_hits"))
+    ranked = rank_within(counts, keys, [F.desc(score)], weight="_rows")
+    part = (1 + F.floor(F.col("_before") * parts / F.col("_total"))).cast("int")
+    table = ranked.groupBy(*keys, part.alias("decile")).agg(
+        F.sum("_rows").alias("rows"), F.sum("_hits").alias("frauds"), (F.sum(F.col(score) * F.col("_rows")) / F.sum("_rows")).alias("mean_probability"))
+    group = Window.partitionBy(*keys)
+    so_far = group.orderBy("decile")
+    others = F.col("rows") - F.col("frauds")
+
+    def share(count: Column) -> Column:
+        return F.when(F.sum("frauds").over(group) * F.sum(others).over(group) > 0, F.sum(count).over(so_far) / F.sum(count).over(group))
+
+    return table.select(*keys, "decile", "rows", "frauds", "mean_probability", (F.col("frauds") / F.col("rows")).alias("fraud_rate"),
+                        share(F.col("frauds")).alias("fraud_capture"), (share(F.col("frauds")) - share(others)).alias("separation"))
+
+
 def confusion_metrics(df: DataFrame, label: str, prediction: str, keys: list[str] | None = None) -> DataFrame:
     """tp, fp, tn, fn, accuracy and class-1 precision, recall and F1 (0 for 0/0)."""
     keys = keys or []

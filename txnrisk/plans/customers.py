@@ -6,7 +6,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnrisk.functions import timeparts as tp
 from txnrisk.operators import customers as cust
+from txnrisk.operators.velocity import look_back
+from txnrisk.schema import AMOUNT, CUSTOMER_ID, TIME
 from txnrisk.session import use_utc
 from txnrisk.sources.tables import read_transactions
 
@@ -90,6 +93,23 @@ WHERE CustomerId IS NOT NULL
 GROUP BY CustomerId
 """
 
+TRANSACTION_VELOCITY_SQL = """
+WITH t AS (
+  SELECT DISTINCT ON (TransactionId) TransactionId, CustomerId, TransactionStartTime, Amount, epoch_us(TransactionStartTime) AS us
+  FROM transactions
+)
+SELECT TransactionId, CustomerId, TransactionStartTime,
+       CASE WHEN usable THEN count(*) OVER day END AS count_24h,
+       CASE WHEN usable THEN coalesce(sum(Amount) OVER day, 0) END AS amount_24h,
+       CASE WHEN usable THEN count(*) OVER week END AS count_7d,
+       CASE WHEN usable THEN coalesce(sum(Amount) OVER week, 0) END AS amount_7d,
+       CASE WHEN usable THEN (us - max(us) OVER earlier) / 1e6 END AS seconds_since_previous
+FROM (SELECT *, CustomerId IS NOT NULL AND us IS NOT NULL AS usable FROM t)
+WINDOW day AS (PARTITION BY CustomerId ORDER BY us RANGE BETWEEN 86400000000 PRECEDING AND 1 PRECEDING),
+       week AS (PARTITION BY CustomerId ORDER BY us RANGE BETWEEN 604800000000 PRECEDING AND 1 PRECEDING),
+       earlier AS (PARTITION BY CustomerId, us IS NULL ORDER BY us RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
 
 def rfm_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-customer RFM measures relative to the latest transaction plus one day."""
@@ -132,3 +152,15 @@ def rfm_month_end_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Point-in-time RFM for every customer at each month start."""
     use_utc(spark)
     return cust.rfm_month_end_history(read_transactions(spark, tables_dir))
+
+
+LOOK_BACK = {"24h": tp.MICROS_PER_DAY, "7d": 7 * tp.MICROS_PER_DAY}
+
+
+def transaction_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How busy every transaction's customer was in the day and the week before it; copies of a transaction count once."""
+    use_utc(spark)
+    txn = read_transactions(spark, tables_dir).select("TransactionId", CUSTOMER_ID, TIME, AMOUNT).dropDuplicates(["TransactionId"])
+    found = look_back(txn, CUSTOMER_ID, TIME, AMOUNT, LOOK_BACK, ["TransactionId", CUSTOMER_ID, TIME])
+    return found.select("TransactionId", CUSTOMER_ID, TIME, *[f"{what}_{span}" for span in LOOK_BACK for what in ("count", "amount")],
+                        "seconds_since_previous")

@@ -23,8 +23,8 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, store_dir: str, quaranti
     drops.rejected_lines(judged).union(drops.bad_headers(lines)).write.parquet(quarantine_dir)
     ensure_checkpoint_dir(spark)
     accepted = drops.accepted_transactions(judged).checkpoint()  # read twice below
-    path = store.upsert(spark, store_dir, accepted, STORE_KEY, STORE_PREFER)
-    return spark.read.parquet(path).join(accepted.select("TransactionId"), "TransactionId", "left_semi")
+    merged = store.upsert(spark, store_dir, accepted, STORE_KEY, STORE_PREFER)
+    return merged.join(accepted.select("TransactionId"), "TransactionId", "left_semi")
 
 
 def ingest_transaction_files(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txnrisk.operators import profile as prof
 from txnrisk.operators import sketches
 from txnrisk.schema import AMOUNT, NUMERIC_COLUMNS, TEXT_COLUMNS, TIME
-from txnrisk.session import use_utc
+from txnrisk.session import new_output, use_utc
 from txnrisk.sources.tables import read_transactions
 
 # Reference SQL (DuckDB, tables as views named after them) stating what the
@@ -212,6 +212,32 @@ def business_rule_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.business_rule_checks(_txn(spark, tables_dir))
 
 
+CLEAN_TRANSACTIONS_SQL = """
+SELECT DISTINCT ON (TransactionId) * REPLACE (lower(trim(ProductCategory)) AS ProductCategory, upper(trim(ChannelId)) AS ChannelId,
+                                              upper(trim(CurrencyCode)) AS CurrencyCode),
+       list_filter([CASE WHEN Value <> abs(Amount) THEN 'value_mismatch' END, CASE WHEN Value < 0 THEN 'negative_value' END,
+                    CASE WHEN Amount IS NULL THEN 'null_amount' END, CASE WHEN CustomerId IS NULL THEN 'null_customer' END,
+                    CASE WHEN TransactionStartTime IS NULL THEN 'null_time' END,
+                    CASE WHEN coalesce(FraudResult NOT IN (0, 1), true) THEN 'fraud_not_binary' END], x -> x IS NOT NULL) AS issues
+FROM transactions
+"""
+
+
+def clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The transactions without copies, spelled alike, each with its broken rules; written for other jobs to read."""
+    path = new_output(spark, tables_dir, "clean_transactions")
+    prof.clean_transactions(_txn(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+PREVIEW_SQL = "SELECT * FROM transactions ORDER BY TransactionId LIMIT 5"
+
+
+def preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` transactions by id, compared as text."""
+    return _txn(spark, tables_dir).orderBy("TransactionId").limit(n)
+
+
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric columns."""
     return prof.correlation_matrix(_txn(spark, tables_dir), NUMERIC_COLUMNS)
