@@ -54,6 +54,7 @@ def improve(matrix: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.nda
     """
     overlap = np.eye(len(matrix), dtype=matrix.dtype) - vectors.T @ vectors
     inner = vectors.T @ matrix @ vectors
+    inner = (inner + inner.T) / 2  # or rounding, divided by a small gap, would bend the vectors towards each other
     values = np.diag(inner) / (1 - np.diag(overlap))
     size = lambda m: np.linalg.norm(m.astype(np.float64))
     spread = 2 * (size(inner - np.diag(values)) + size(matrix) * size(overlap))
@@ -77,14 +78,13 @@ def eigenvectors(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     scale = max(float(np.abs(matrix).max(initial=0)), np.finfo(np.float64).tiny)
     wide = matrix.astype(np.longdouble) / scale
     _, vectors = np.linalg.eigh(wide.astype(np.float32))
-    vectors, last = vectors.astype(np.float64), np.inf
-    for _ in range(ITERATIONS):
-        vectors, values, change = improve(wide.astype(np.float64), vectors)
-        if change < 1e-12 or change >= last / 2 and change < 1e-6:
-            break
-        last = change
-    for _ in range(2):  # the second separates clusters that the first has made exact
-        vectors, values, _ = improve(wide, vectors.astype(np.longdouble))
+    for precision in (np.float64, np.longdouble):
+        vectors, exact, last = vectors.astype(precision), wide.astype(precision), np.inf
+        for _ in range(ITERATIONS):
+            vectors, values, change = improve(exact, vectors)
+            if change < 1e-15 or change > last / 2:  # settled, or down to rounding
+                break
+            last = change
     vectors /= np.sqrt((vectors**2).sum(axis=0))
     return (values * scale).astype(np.float64), vectors.astype(np.float64)
 
