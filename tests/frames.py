@@ -12,6 +12,8 @@ import pandas as pd
 def _norm(v, digits: int):
     if v is None or v is pd.NaT:
         return None
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(_norm(x, digits) for x in v)
     try:
         if pd.isna(v):
             return None

@@ -5,15 +5,18 @@ import time
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.operators.customers import rfm_features, rfm_month_end_history
-from txnrisk.operators.requests import decode
+from txnrisk.operators.requests import decode, validate
 from txnrisk.operators.sketches import approx_cardinality, approx_top_values
 from txnrisk.plans.ingest import ingest_lines
 from txnrisk.plans.scoring import score_request_batch
 from txnrisk.plans.segments import label_transactions
 from txnrisk.schema import TRANSACTION_FIELDS
 from txnrisk.sources import drops, store
+from txnrisk.sources.outputs import CSV_OPTIONS, write_csv
+from txnrisk.sources.tables import read_transactions
 from txnrisk.streaming.jobs import score_request_stream
 
 
@@ -54,6 +57,48 @@ def test_late_requests_are_answered(spark, tmp_path):
     assert batch[0] == pytest.approx(1 / (1 + 2.718281828459045 ** -2.6))  # a strategy of 2.5 counts as sent
 
 
+def scorer(spark, folder):
+    """Stored weights under which a request's amount alone decides."""
+    spark.sql("""SELECT * FROM VALUES ('txn_risk', '1', '_intercept', null, 0.1D, null, null, null), ('txn_risk', '1', 'Amount', null, 0.01D, 0.0D, 1.0D, 0.0D)
+                 AS t(model_name, model_version, feature, level, weight, center, scale, fill)""").write.parquet(f"{folder}/scorer_weights.parquet")
+
+
+def test_the_earliest_delivery_is_answered_in_any_order(spark, tmp_path):
+    scorer(spark, tmp_path)
+    rows = [(1, "2025-03-02", request(5)), (1, "2025-03-01", request(6)), (1, "2025-03-03", request(7)), (2, "2025-03-03", request(8))]
+    for part in (rows, rows[:1] + rows[3:] + [(3, "2025-03-04", request(9))]):  # the second file delivers two requests again
+        spark.createDataFrame(part, "request_id long, at string, body string").selectExpr(
+            "request_id", "cast(at AS timestamp) AS received_at", "body").coalesce(1).write.mode("append").parquet(str(tmp_path / "score_requests.parquet"))
+        time.sleep(0.05)
+    batch = score_request_batch(spark, str(tmp_path)).collect()
+    assert sorted((r.request_id, r.customer_id) for r in batch) == [(1, "CUS_6"), (2, "CUS_8"), (3, "CUS_9")]
+    for files in (None, 1):
+        assert sorted(score_request_stream(spark, str(tmp_path), max_files=files).collect()) == sorted(batch)
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    body = request(1).replace('"Amount": 10', '"extra": 1, "extra": 2, "Amount": 5, "Amount": 7')
+    rows = spark.createDataFrame([(1, body), (2, '{"a": 1')], "id int, body string")
+    assert [(r.valid, r.reject_reason) for r in validate(rows).orderBy("id").collect()] == [(True, None), (False, "malformed")]
+    found = decode(rows).orderBy("id").first()
+    assert (found.parse_ok, found.Amount, found.n_features) == (True, 7.0, 6)
+
+
+def test_text_with_line_breaks_survives(spark, tmp_path):
+    texts = ["a\nb", "a\r\nb", "a\rb", 'say "x",\n', " s ", "\\", "\n"]
+    rows = spark.createDataFrame([(f"T{i}", f"CUS_{i}", t, float(i)) for i, t in enumerate(texts)],
+                                 "TransactionId string, CustomerId string, ProductId string, Amount double")
+    others = [n for n, _ in TRANSACTION_FIELDS if n not in rows.columns]
+    table = rows.withColumns({n: F.lit(None).cast("string") for n in others}).withColumn("TransactionStartTime", F.lit("2025-03-01T10:00:00.000000Z"))
+    write_csv(table, str(tmp_path / "transactions.csv"))
+    expected = {f"T{i}": t for i, t in enumerate(texts)}
+    assert {r.TransactionId: r.ProductId for r in read_transactions(spark, str(tmp_path)).collect()} == expected
+    labelled = label_transactions(spark, str(tmp_path), output_dir=str(tmp_path / "out"))
+    assert {r.TransactionId: r.ProductId for r in labelled.collect()} == expected
+    export = spark.read.options(**CSV_OPTIONS).csv(str(tmp_path / "out" / "labelled_transactions"))
+    assert {r.TransactionId: r.ProductId for r in export.collect()} == expected
+
+
 def test_pricing_strategy_is_a_category_when_decoded(spark):
     rows = spark.createDataFrame([(request(1, 2.5),), (request(1, 4),)], "body string")
     assert [r.PricingStrategy for r in decode(rows, keep=[]).collect()] == [None, 4]

@@ -110,6 +110,16 @@ def credit_score(p: Column, scale_min: int = 300, scale_max: int = 850) -> Colum
     return F.when(ok, F.floor(F.lit(float(scale_max)) - p * F.lit(float(scale_max - scale_min)) + F.lit(0.5))).cast("int")
 
 
+def add_points(df: DataFrame, card: DataFrame, features: list[str]) -> DataFrame:
+    """Add ``score``, the sum of what ``card`` (``feature, level, points``) gives for a row's levels; unknown ones add 0."""
+    score = F.lit(0.0)
+    for i, feature in enumerate(features):
+        levels = card.where(F.col("feature") == feature).select(F.col("level").alias(f"_level{i}"), F.col("points").alias(f"_points{i}"))
+        df = df.join(levels, F.col(feature).cast("string").eqNullSafe(F.col(f"_level{i}")), "left").drop(f"_level{i}")
+        score = score + F.coalesce(F.col(f"_points{i}"), F.lit(0.0))
+    return df.withColumn("score", score).drop(*[f"_points{i}" for i in range(len(features))])
+
+
 def gains_table(df: DataFrame, label: str, score: str, keys: list[str], parts: int = 10) -> DataFrame:
     """Per group and part of its rows, from the highest scores down: what share of class 1 it holds.
 

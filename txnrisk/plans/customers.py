@@ -93,6 +93,20 @@ WHERE CustomerId IS NOT NULL
 GROUP BY CustomerId
 """
 
+RFM_MONTH_END_HISTORY_SQL = """
+WITH months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(TransactionStartTime)) + INTERVAL 1 MONTH,
+                                     date_trunc('month', max(TransactionStartTime)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS TIMESTAMPTZ) AS snapshot
+  FROM transactions
+)
+SELECT snapshot, CustomerId, CAST(floor((epoch_us(snapshot) - epoch_us(max(TransactionStartTime))) / 86400000000) AS INTEGER) AS Recency,
+       count(*) AS Frequency, coalesce(sum(Amount), 0) AS Monetary, coalesce(median(Amount), 0) AS MedianAmt,
+       coalesce(avg(Amount), 0) AS AvgAmt, coalesce(stddev_samp(Amount), 0) AS StdAmt
+FROM transactions JOIN months ON TransactionStartTime < snapshot
+WHERE CustomerId IS NOT NULL
+GROUP BY snapshot, CustomerId
+"""
+
 TRANSACTION_VELOCITY_SQL = """
 WITH t AS (
   SELECT DISTINCT ON (TransactionId) TransactionId, CustomerId, TransactionStartTime, Amount, epoch_us(TransactionStartTime) AS us

@@ -215,10 +215,10 @@ def business_rule_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 CLEAN_TRANSACTIONS_SQL = """
 SELECT DISTINCT ON (TransactionId) * REPLACE (lower(trim(ProductCategory)) AS ProductCategory, upper(trim(ChannelId)) AS ChannelId,
                                               upper(trim(CurrencyCode)) AS CurrencyCode),
-       list_filter([CASE WHEN Value <> abs(Amount) THEN 'value_mismatch' END, CASE WHEN Value < 0 THEN 'negative_value' END,
+       [x FOR x IN [CASE WHEN Value <> abs(Amount) THEN 'value_mismatch' END, CASE WHEN Value < 0 THEN 'negative_value' END,
                     CASE WHEN Amount IS NULL THEN 'null_amount' END, CASE WHEN CustomerId IS NULL THEN 'null_customer' END,
                     CASE WHEN TransactionStartTime IS NULL THEN 'null_time' END,
-                    CASE WHEN coalesce(FraudResult NOT IN (0, 1), true) THEN 'fraud_not_binary' END], x -> x IS NOT NULL) AS issues
+                    CASE WHEN coalesce(FraudResult NOT IN (0, 1), true) THEN 'fraud_not_binary' END] IF x IS NOT NULL] AS issues
 FROM transactions
 """
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 # Timestamps are written with microseconds and an offset so a CSV export reads
 # back to the same instants.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Quoted text may hold line breaks, so one task reads a file from its start to its end;
+# large tables come in many files.
 CSV_OPTIONS = {
+    "multiLine": "true",
     "header": "true",
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
     "ignoreLeadingWhiteSpace": "false",
@@ -23,11 +25,6 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV folder with an explicit schema (no inference)."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
-
-
 def write_parquet(df: DataFrame, path: str) -> None:
     df.write.parquet(path)
 

@@ -103,9 +103,9 @@ def score_request_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
     """Score requests continuously: one response per request id, rejects kept.
 
     The scorer is loaded once when the stream starts. Every id is answered however
-    late it arrives, so the ids seen are kept for good; they live in RocksDB, on the
-    executors' disks, not in memory. Responses and rejects of each batch land in that
-    batch's folder.
+    late it arrives, on the earliest of the deliveries that its first batch holds. So the
+    ids seen are kept for good, with that delivery; they live in RocksDB, on the executors'
+    disks, not in memory. Responses and rejects of each batch land in that batch's folder.
     """
     use_utc(spark)
     work = _work(spark, "score_request_stream", work_dir)
@@ -113,7 +113,10 @@ def score_request_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     stream = _source(spark, tables_dir, "score_requests", max_files).select(
         F.col("request_id").cast("bigint"), F.col("received_at").cast("timestamp"), F.col("body").cast("string"))
-    first = stream.dropDuplicates(["request_id"])
+    # The current time is one and the same within a batch: an id with two such times had been answered before.
+    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy("request_id").agg(
+        F.min(F.struct("received_at", "body")).alias("delivery"), F.min("batch_time").alias("since"), F.max("batch_time").alias("until"))
+    first = seen.where("since = until").select("request_id", "delivery.*")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         judged = req.validate(batch).persist()
@@ -123,7 +126,7 @@ def score_request_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
             _batch_dir(f"{work}/responses", batch_id))
         judged.unpersist()
 
-    _run(first.writeStream.foreachBatch(per_batch), f"{work}/checkpoint")
+    _run(first.writeStream.outputMode("update").foreachBatch(per_batch), f"{work}/checkpoint")
     schema = "request_id bigint, customer_id string, risk_probability double, risk_category string, " \
              "model_name string, model_version string"
     return _written(spark, f"{work}/responses", schema).select(
