@@ -75,6 +75,14 @@ def test_near_duplicates_of_an_id_with_two_texts(spark):
     assert {r.doc_id: r.component_id for r in find_near_duplicates(rows).collect()} == {1: 1, 5: 1, 7: 1}
 
 
+def test_long_words_that_running_sums_confuse(spark):
+    word, other = "a", "b"
+    while len(word) < 2048:  # a Thue-Morse word and its inverse, whose power sums agree modulo 2**64
+        word, other = word + other, other + word
+    rows = [(1, f"{word} one two three four"), (2, f"{other} one two three four"), (3, f"{word.upper()} one two three four")]
+    assert {r.doc_id: r.component_id for r in find_near_duplicates(frame(spark, rows)).collect()} == {1: 1, 2: 2, 3: 1}
+
+
 def test_exact_duplicates(spark):
     rows = [(5, "a  b\n"), (3, "a b "), (9, "a\tb "), (4, "A b "), (7, None), (8, ""), (2, "x" * 200_000), (2, "x" * 200_000), (None, "z")]
     found = sorted((r.doc_id or -1, r.keep_id or -1, r.group_size, r.kept) for r in find_exact_duplicates(frame(spark, rows)).collect())
@@ -113,6 +121,14 @@ def test_repeated_spans_equal_brute_force(spark):
     assert remove_repeated_spans(frame(spark, rows).limit(0)).count() == 0
 
 
+def test_repeated_spans_of_an_id_with_two_texts(spark):
+    rng = random.Random(6)
+    one, other = ("".join(rng.choice("abcdefgh ") for _ in range(400)) for _ in range(2))
+    found = {(r.doc_id, r.n_bytes): bytes(r.kept).decode() for r in remove_repeated_spans(
+        frame(spark, [(1, one), (2, one), (2, other + "!"), (3, "x" * 50 + other[100:300])])).collect()}
+    assert found == {(1, 400): one, (2, 400): "", (2, 401): other + "!", (3, 250): "x" * 50}
+
+
 def test_repeated_spans_of_common_lines(spark):
     rng = random.Random(4)
     line = "All rights reserved. " * 3 + "".join(rng.choice("abcdefgh ") for _ in range(50))

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import re
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -128,6 +129,12 @@ def test_proximity(spark):
     index = build_index(docs, phrase.select("term").distinct())
     assert {r.doc_id for r in find_phrases(index, phrase).collect()} == {3}
     assert {r.doc_id for r in find_phrases(index, phrase, slack=1).collect()} == {1, 3}
+    passage = [f"w{i}" for i in range(13)]
+    items = spark.createDataFrame([("item", " ".join(passage))], "item_id string, text string")
+    inserted = [(at, " ".join(["a", *passage[:at], "new", *passage[at:], "z"])) for at in range(1, 13)]  # on either side of the looked-up terms
+    docs = spark.createDataFrame([*inserted, (20, " ".join(passage)), (30, " ".join(passage[::2]))], "doc_id long, text string")
+    assert {r.doc_id for r in find_contamination(docs, items, slack=1).where("n_hit > 0").collect()} == {*range(1, 13), 20}
+    assert {r.doc_id: r.n_hit for r in find_contamination(docs, items).where("n_hit > 0").collect()} == {20: 13}
 
 
 def test_quality_of_held_out_texts(spark):
@@ -143,6 +150,35 @@ def test_quality_of_held_out_texts(spark):
     assert {r.score for r in quality.score(docs, quality.train(docs, labels.limit(0))).collect()} == {0.5}
 
 
+def test_a_passage_counts_alone_at_any_length(spark):
+    good = "Plain sentences go on quietly, as prose does, with words and stops. " * 16_000
+    bad = ("BUY!! NOW!! $$$ ### " * 50).encode()
+    text = good.encode()[:700_000] + bad + good.encode()[:800_500]
+    data, offsets = np.frombuffer(b"short" + text + b"end", np.uint8), np.array([0, 5, 5 + len(text), 8 + len(text), 8 + len(text)])
+    blocks = list(quality.passage_blocks(data, offsets))
+    features, owner, number = (np.concatenate(part) for part in zip(*blocks))
+    assert [len(b[0]) <= 1001 for b in blocks] == [True] * len(blocks) and np.bincount(owner).tolist() == [1, 1502, 1, 1]
+    assert number[owner == 1].tolist() == list(range(1502))
+    alone = quality.encode_passages(np.frombuffer(bad, np.uint8), np.array([0, len(bad)]))[0][0]
+    assert (features[owner == 1][700] == alone).all() and (features[owner == 1][699] != alone).any()
+    docs = spark.createDataFrame([(i, good[:900 + i] if i % 2 else bad.decode()[i:]) for i in range(80)] + [(100, text.decode()), (101, good)], "doc_id long, text string")
+    model = quality.train(docs, spark.createDataFrame([(i, i % 2) for i in range(80)] + [(101, 1)], "doc_id long, quality int"), passages=4)
+    scores = {r.doc_id: r.score for r in quality.score(docs, model).where("doc_id >= 100").collect()}
+    assert scores[101] > 0.5 and scores[100] < scores[101]
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, sf0001):
+    rows = [(i, "A plain sentence goes on, as prose does. " * 9 + str(i % 5), i) for i in range(20)] + [(None, None, 7), (None, None, 8), (30, "", 9)]
+    docs = spark.createDataFrame([(*r, r[2], r[2], "x", "y") for r in rows], "doc_id long, text string, quality int, _digest int, _repeat int, row string, keep_id string")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        for table in (docs, docs.limit(0)):
+            left = stage(spark, table, sf0001)
+            assert left.columns == docs.columns
+            assert all(r.quality == r["_digest"] == r["_repeat"] and (r.row, r.keep_id) == ("x", "y") for r in left.collect())
+    unique = corpus_pipeline.drop_copies(spark, docs, sf0001).collect()
+    assert sorted(r.doc_id for r in unique) == [0, 1, 2, 3, 4, 30]
+
+
 def test_pipeline(spark, sf0001):
     result = corpus_pipeline.run(spark, sf0001)
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")

@@ -69,14 +69,16 @@ def _parts(terms: DataFrame) -> list[DataFrame]:
     return [terms.where(F.pmod(F.xxhash64("term"), F.lit(number)) == i) for i in range(number)]
 
 
-def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
+def build_index(docs: DataFrame, terms: DataFrame, slack: int = 0) -> DataFrame:
     """Postings of ``terms``: document, ``term``, ``position`` (from 0), the words ``around`` it and ``before`` of them in front.
 
+    They serve phrase matches with up to ``slack``.
+
     The empty term marks the end of a document; its position is the number of words.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("words"))
     postings = texts.select(*DOCUMENT, "words", F.posexplode(F.concat("words", F.array(F.lit("")))).alias("position", "term"))
-    reach = PHRASE - 1
+    reach = PHRASE - 1 + slack
     around = F.slice("words", F.greatest(F.col("position") - reach, F.lit(0)) + 1, F.lit(2 * reach + 1))
     index = None
     for i, part in enumerate(_parts(terms)):
@@ -104,18 +106,21 @@ def find_phrases(index: DataFrame, rarest: DataFrame, slack: int = 0) -> DataFra
         found = lists.where("n = lists and exact")
     else:
         seen = hits.where(F.size(F.array_except("phrase", "around")) == 0)
-        near = seen.withColumn("start", F.explode(F.sequence(F.col("start") - slack, F.col("start") + slack)))
+        near = seen.withColumn("start", F.explode(F.sequence(F.greatest(F.col("start") - slack, F.lit(0)), F.greatest(F.col("start") + slack, F.lit(0)))))
         lists = near.groupBy(*DOCUMENT, "phrase", "items", "lists", "start").agg(F.count_distinct("place").alias("n"))
         found = lists.where("n = lists").groupBy(*DOCUMENT, "phrase", "items").agg(F.min("start").alias("start"))
     return found.select(*DOCUMENT, "phrase", "items", "start", F.size("phrase").alias("length"))
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``n_words``, ``n_hit`` (words inside a match), and the ``items`` matched, sorted."""
+def find_contamination(docs: DataFrame, benchmark: DataFrame, slack: int = 0) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``n_words``, ``n_hit`` (words inside a match), and the ``items`` matched, sorted.
+
+    With ``slack``, passages with up to so many words put in, left out or moved match too; each counts once per document, with its own length.
+    """
     phrases = stored(_phrases(benchmark), "phrases")
     rarest = stored(_rarest_terms(docs, phrases), "rarest")
-    index = build_index(docs, rarest.select("term").distinct())
-    matches = stored(find_phrases(index, rarest), "matches")
+    index = build_index(docs, rarest.select("term").distinct(), slack)
+    matches = stored(find_phrases(index, rarest, slack), "matches")
 
     order = Window.partitionBy(*DOCUMENT).orderBy("start", "end")
     spans = matches.select(*DOCUMENT, "start", (F.col("start") + F.col("length")).alias("end")).distinct()

@@ -59,9 +59,9 @@ def find_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    keep = merge_runs(_digests(docs)).select(F.col("text_sha256").alias("_keep_digest"), F.col("keep_id").alias("_keep_id"))
-    marked = docs.withColumn("_digest", F.sha2(normalised(F.col("text")), 256))
-    kept = marked.join(keep, (F.col("_digest") == F.col("_keep_digest")) & F.col("doc_id").eqNullSafe(F.col("_keep_id")), "left_semi")
-    repeats = Window.partitionBy("_digest", "doc_id").orderBy("_digest")
-    return kept.withColumn("_repeat", F.row_number().over(repeats)).where("_repeat = 1").select(*docs.columns)
+    """The rows of ``docs`` that stay, with all their columns, whatever their names."""
+    keep = merge_runs(_digests(docs)).select(F.col("text_sha256").alias("keep_digest"), "keep_id")
+    marked = docs.select(F.struct("*").alias("row"), "doc_id", F.sha2(normalised(F.col("text")), 256).alias("digest"))
+    kept = marked.join(keep, (F.col("digest") == F.col("keep_digest")) & F.col("doc_id").eqNullSafe(F.col("keep_id")), "left_semi")
+    repeats = Window.partitionBy("digest", "doc_id").orderBy("digest")
+    return kept.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1").select("row.*")

@@ -3,18 +3,19 @@
 A label says whether a document is good, not which part of it is bad. So every
 passage is encoded by itself, a gated attention network learns from the document
 labels how much each passage matters, and the document is scored by the
-attention-weighted sum of its passages. The whole text counts: a text has up to
-``PASSAGES`` passages of at least ``PASSAGE_BYTES`` bytes, and a longer text has
-longer ones, never fewer bytes.
+attention-weighted sum of its passages. The whole text counts: it has as many passages
+of ``PASSAGE_BYTES`` bytes as it needs, at any length, so a bad one weighs as much as it would
+in a short text. Long texts are encoded in blocks, of which a few numbers for each passage are kept.
 
 A passage is encoded as the shares of pairs of neighbouring byte classes (case,
 digits, kinds of punctuation, ...) and the shares of distinct byte n-grams, which
 fall where text repeats. Only the text is an input.
 
-The network is small and is fitted on a bounded sample of labelled documents
-(``limit``), the first in the order of a hash of their ids. Everything else,
-encoding and scoring, runs in Spark tasks. A null or empty text is one passage
-without content and gets the score learnt for such passages. Labels that are null
+The network is small and is fitted on a bounded sample: at most ``limit`` labelled
+documents, the first in the order of a hash of their ids, and of each at most ``passages``,
+spread evenly over the text. Everything else, encoding and scoring, runs in Spark tasks. A null
+or empty text is one passage without content and gets the score learnt for such passages. Repeated
+rows get equal scores, and an empty table an empty result. Labels that are null
 are left out; where a document has several, it is good only if all say so.
 Without any usable label every score is 0.5.
 """
@@ -32,9 +33,9 @@ from pyspark.sql import types as T
 
 from txnrisk.llm.arrays import binary_rows, bound_batches, row_blocks, utf8_view
 
-PASSAGE_BYTES, PASSAGES = 1000, 64
-BLOCK_BYTES = 1 << 20
-SAMPLE = 6000
+PASSAGE_BYTES = 1000
+BLOCK_BYTES = 1000 * PASSAGE_BYTES
+SAMPLE, SAMPLE_PASSAGES = 6000, 32
 GRAM_BUCKETS = 2048
 
 BYTE_CLASSES = [
@@ -58,15 +59,18 @@ def _byte_classes() -> np.ndarray:
 CLASS_OF_BYTE = _byte_classes()
 
 
-def encode_passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Features of all passages and the number of passages of each text."""
-    sizes = np.diff(offsets)
-    length = np.maximum(PASSAGE_BYTES, -(-sizes // PASSAGES))
-    counts = np.maximum(1, -(-sizes // length))
-    owner = np.repeat(np.arange(len(sizes)), counts)
+def passages_of(sizes: np.ndarray) -> np.ndarray:
+    """How many passages texts of so many bytes have."""
+    return np.maximum(1, -(-sizes // PASSAGE_BYTES))
+
+
+def encode_passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features of all passages, the text that each belongs to and its number within it."""
+    counts = passages_of(np.diff(offsets))
+    owner = np.repeat(np.arange(len(counts)), counts)
     number = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    starts = offsets[owner] + number * length[owner]
-    lengths = np.minimum(starts + length[owner], offsets[owner + 1]) - starts
+    starts = offsets[owner] + number * PASSAGE_BYTES
+    lengths = np.minimum(starts + PASSAGE_BYTES, offsets[owner + 1]) - starts
     base = offsets[0]
     data = data[base:offsets[-1]]
     n = len(starts)
@@ -88,7 +92,16 @@ def encode_passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
             seen = np.zeros(n * GRAM_BUCKETS, bool)
             seen[passage[:len(gram)][whole] * GRAM_BUCKETS + gram[whole] % GRAM_BUCKETS] = True
             features[:, column] = seen.reshape(n, -1).sum(axis=1) / np.minimum(size, GRAM_BUCKETS)
-    return features, counts
+    return features, owner, number
+
+
+def passage_blocks(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """What :func:`encode_passages` gives, for about ``BLOCK_BYTES`` at a time."""
+    for a, b in row_blocks(offsets, BLOCK_BYTES):
+        for start in range(offsets[a], max(offsets[b], offsets[a] + 1), BLOCK_BYTES) if b == a + 1 else [None]:
+            piece = offsets[a:b + 1] if start is None else np.array([start, min(start + BLOCK_BYTES, offsets[b])])
+            features, text, number = encode_passages(data, piece)
+            yield features, text + a, number + (0 if start is None else (start - offsets[a]) // PASSAGE_BYTES)
 
 
 @dataclass
@@ -99,23 +112,28 @@ class AttentionModel:
     mean: np.ndarray
     scale: np.ndarray
 
-    def forward(self, passages: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-        w, starts = self.weights, np.cumsum(counts) - counts
-        owner = np.repeat(np.arange(len(counts)), counts)
+    def read(self, passages: np.ndarray) -> dict[str, np.ndarray]:
+        """What the network makes of each passage by itself."""
+        w = self.weights
         x = (passages - self.mean) / self.scale
         hidden = np.tanh(x @ w["encode"] + w["encode_bias"])
         content, gate = np.tanh(hidden @ w["content"]), 1 / (1 + np.exp(-(hidden @ w["gate"])))
-        attention = (content * gate) @ w["attend"]
-        attention = np.exp(attention - np.maximum.reduceat(attention, starts)[owner])
+        return {"x": x, "hidden": hidden, "content": content, "gate": gate, "weight": (content * gate) @ w["attend"]}
+
+    def judge(self, hidden: np.ndarray, weight: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+        """Scores of texts with so many passages each."""
+        w, starts = self.weights, np.cumsum(counts) - counts
+        owner = np.repeat(np.arange(len(counts)), counts)
+        attention = np.exp(weight - np.maximum.reduceat(weight, starts)[owner])
         attention /= np.add.reduceat(attention, starts)[owner]
         document = np.add.reduceat(hidden * attention[:, None], starts)
         score = 1 / (1 + np.exp(-np.clip(document @ w["score"] + w["score_bias"], -30, 30)))
-        return {"x": x, "owner": owner, "starts": starts, "hidden": hidden, "content": content, "gate": gate,
-                "attention": attention, "document": document, "score": score}
+        return {"owner": owner, "starts": starts, "attention": attention, "document": document, "score": score}
 
     def gradients(self, passages: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean log loss, by the chain rule from the score back to the encoder."""
-        w, f = self.weights, self.forward(passages, counts)
+        w, f = self.weights, self.read(passages)
+        f |= self.judge(f["hidden"], f["weight"], counts)
         off = (f["score"] - labels) / len(labels)
         d_document = off[:, None] * w["score"]
         along = (d_document[f["owner"]] * f["hidden"]).sum(axis=1)
@@ -142,7 +160,9 @@ def fit(passages: np.ndarray, counts: np.ndarray, labels: np.ndarray, hidden: in
         return AttentionModel(weights, np.zeros(width), np.ones(width))
     share = (labels.sum() + 1) / (len(labels) + 2)
     weights["score_bias"][:] = np.log(share / (1 - share))
-    model = AttentionModel(weights, passages.mean(axis=0), passages.std(axis=0) + 0.01)
+    mean = passages.mean(axis=0, dtype=np.float64)
+    spread = np.einsum("ij,ij->j", passages, passages, dtype=np.float64) / len(passages) - mean**2
+    model = AttentionModel(weights, mean, np.sqrt(np.maximum(spread, 0)) + 0.01)
     first = np.cumsum(counts) - counts
     moments, step = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in weights.items()}, 0
     for _ in range(epochs):
@@ -158,8 +178,8 @@ def fit(passages: np.ndarray, counts: np.ndarray, labels: np.ndarray, hidden: in
     return model
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "quality", limit: int = SAMPLE) -> AttentionModel:
-    """Fit a model on the texts of at most ``limit`` labelled documents."""
+def train(docs: DataFrame, labels: DataFrame, label: str = "quality", limit: int = SAMPLE, passages: int = SAMPLE_PASSAGES) -> AttentionModel:
+    """Fit a model on at most ``passages`` passages of at most ``limit`` labelled documents."""
     bound_batches(docs.sparkSession)
     chosen = (
         labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
@@ -171,17 +191,19 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", limit: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8_view(batch.column(0))
-            for a, b in row_blocks(offsets, BLOCK_BYTES):
-                passages, counts = encode_passages(data, offsets[a:b + 1])
-                parts = np.split(passages, np.cumsum(counts)[:-1])
-                yield pa.RecordBatch.from_arrays(
-                    [binary_rows([p.tobytes() for p in parts]), batch.column(1)[a:b]], names=["passages", "label"])
+            total = passages_of(np.diff(offsets))
+            bags = [[] for _ in total]
+            for features, text, number in passage_blocks(data, offsets):
+                spread = (number + 1) * passages // total[text] > number * passages // total[text]  # all, if there are few
+                for i, row in zip(text[spread], features[spread]):
+                    bags[i].append(row.tobytes())
+            yield pa.RecordBatch.from_arrays([binary_rows([b"".join(bag) for bag in bags]), batch.column(1)], names=["passages", "label"])
 
     rows = bags.mapInArrow(run, "passages binary, label int").toArrow().sort_by([("passages", "ascending")])
     found = [np.frombuffer(p, np.float32).reshape(-1, WIDTH) for p in rows["passages"].to_pylist()]
     counts = np.array([len(p) for p in found], np.int64)
-    passages = np.concatenate(found) if found else np.zeros((0, WIDTH), np.float32)
-    return fit(passages.astype(np.float64), counts, rows["label"].to_numpy().astype(np.float64))
+    sample = np.concatenate(found) if found else np.zeros((0, WIDTH), np.float32)
+    return fit(sample, counts, rows["label"].to_numpy().astype(np.float64))
 
 
 def score(docs: DataFrame, model: AttentionModel, column: str = "score") -> DataFrame:
@@ -196,8 +218,10 @@ def score(docs: DataFrame, model: AttentionModel, column: str = "score") -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8_view(batch.column(at))
-            parts = [model.forward(*encode_passages(data, offsets[a:b + 1]))["score"] for a, b in row_blocks(offsets, BLOCK_BYTES)]
+            parts = [model.read(features) for features, _, _ in passage_blocks(data, offsets)]
             if parts:
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(parts), pa.float64())], names=names)
+                hidden, weight = (np.concatenate([part[name] for part in parts]) for name in ("hidden", "weight"))
+                scores = model.judge(hidden, weight, passages_of(np.diff(offsets)))["score"]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=names)
 
     return source.mapInArrow(run, T.StructType([*source.schema.fields, T.StructField(column, T.DoubleType())]))

@@ -24,7 +24,9 @@ groups of short common lines by what surrounds them. A core that still has more
 counted instead, so neither memory nor the comparison depends on how common a line is.
 
 Null and empty texts have nothing to remove. Rows without a ``doc_id`` are left as they
-are. Repeated rows with one id and text count as one document and get equal results.
+are; other ids are whole numbers. Repeated rows with one id and text count as one document and get equal
+results. Several texts with one id count as parts of one document, in the order of a hash. An empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -48,6 +50,8 @@ CORE = LENGTH - FLANK
 GROUP_ROWS = 1 << 16
 """Rows of one core that a task holds to compare them."""
 BLOCK = 1 << 20
+PART_BITS, START_BITS = 31, 32
+"""A place in a document is the hash of its text and the byte where it starts, in one number."""
 PLACE = np.uint64((1 << 21) - 1)
 REPEAT, SEGMENT = 0, 1
 
@@ -129,13 +133,13 @@ def _find_segments(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8_view(batch.column(1))
-            ids = batch.column(0).to_numpy()
+            ids, part = batch.column(0).to_numpy(), batch.column(2).to_numpy()
             found = list(segments(data, offsets))
             if not found:
                 continue
             anchor, content, place, count, lead = map(np.concatenate, zip(*found))
             row = np.searchsorted(offsets, place, side="right") - 1
-            start, doc = place - offsets[row], ids[row]
+            start, doc = place - offsets[row] + part[row], ids[row]
             both = anchor ^ (content << np.uint64(1))
             order = np.lexsort((start, doc, both))
             same = both[order][1:] == both[order][:-1]
@@ -149,7 +153,8 @@ def _find_segments(docs: DataFrame) -> DataFrame:
             keep = np.zeros(len(order), bool)
             keep[order[first]] = True
             yield _table(SEGMENT_SCHEMA, anchor[keep], content[keep], doc[keep], start[keep], count[keep], lead[keep], np.full(keep.sum(), SEGMENT))
-            r, a, b = _union(row[later], start[later], (start + count + LENGTH - 1)[later])
+            r, a, b = _union(row[later], (place - offsets[row])[later], (place - offsets[row] + count + LENGTH - 1)[later])
+            a, b = a + part[r], b + part[r]
             spread = mix(mix(ids[r].view(np.uint64)) + a.astype(np.uint64))
             yield _table(SEGMENT_SCHEMA, spread, spread, ids[r], a, b - a, np.zeros(len(r)), np.full(len(r), REPEAT))
 
@@ -198,13 +203,26 @@ def _sort_out(found: DataFrame) -> DataFrame:
 CORE_SCHEMA = "core long, doc_id long, start long, low int, high int, flanks binary"
 
 
+def _by_text(places: DataFrame, *columns: str) -> DataFrame:
+    """``doc_id``, ``part`` and ``places``: the ``columns`` of all rows of a text, their starts counted from its own."""
+    start = F.col("start").bitwiseAND((1 << START_BITS) - 1)
+    return places.groupBy("doc_id", (F.col("start") - start).alias("part")).agg(
+        F.collect_set(F.struct(start.alias("start"), *columns[1:])).alias("places"))
+
+
+def _documents(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``part``, what places in this text start from."""
+    part = F.shiftleft(F.xxhash64("text").bitwiseAND((1 << PART_BITS) - 1), START_BITS)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("part", part)
+
+
 def _cut_cores(docs: DataFrame, open_segments: DataFrame) -> DataFrame:
     """The surroundings of the segments to compare, dealt by their cores.
 
     A string that starts ``r`` bytes before its anchor contains the core that starts at
     the anchor (``r`` up to FLANK) or FLANK bytes before it.
     """
-    wanted = open_segments.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size", "lead")).alias("segments"))
+    wanted = _by_text(open_segments, "start", "size", "lead")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,7 +231,7 @@ def _cut_cores(docs: DataFrame, open_segments: DataFrame) -> DataFrame:
             parts = lists.flatten()
             row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
             start, size, lead = (parts.field(i).to_numpy().astype(np.int64) for i in range(3))
-            ids, edge = batch.column(0).to_numpy(), np.diff(offsets)
+            ids, edge, text = batch.column(0).to_numpy(), np.diff(offsets), batch.column(3).to_numpy()
             padded = np.concatenate((np.zeros(LENGTH, np.uint8), data[offsets[0]:offsets[-1]], np.zeros(LENGTH, np.uint8)))
             for shift in (0, FLANK):
                 core = start + lead - shift  # strings start up to FLANK bytes before
@@ -227,11 +245,11 @@ def _cut_cores(docs: DataFrame, open_segments: DataFrame) -> DataFrame:
                 hashed = mix((RunningHash.number[middle] * RunningHash.power[:CORE]).sum(axis=1, dtype=np.uint64) + np.uint64(shift))
                 flanks = np.concatenate((padded[at[:, None] - 1 - np.arange(FLANK)], padded[at[:, None] + CORE + np.arange(FLANK)]), axis=1)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(hashed.view(np.int64)), pa.array(ids[row[use]]), pa.array(core[use]), pa.array(low[use].astype(np.int32)),
+                    pa.array(hashed.view(np.int64)), pa.array(ids[row[use]]), pa.array(core[use] + text[row[use]]), pa.array(low[use].astype(np.int32)),
                     pa.array(high[use].astype(np.int32)), binary_rows([f.tobytes() for f in flanks]),
                 ], names=["core", "doc_id", "start", "low", "high", "flanks"])
 
-    return docs.join(wanted, "doc_id").mapInArrow(run, CORE_SCHEMA)
+    return docs.join(wanted, ["doc_id", "part"]).select("doc_id", "text", "places", "part").mapInArrow(run, CORE_SCHEMA)
 
 
 def insert_columns(group: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -337,9 +355,9 @@ def _compare_cores(cores: DataFrame, group_rows: int) -> DataFrame:
 
 
 def find_repeated_spans(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
-    """``doc_id``, ``start`` and ``size`` in bytes of stretches to remove; they may overlap."""
+    """``doc_id``, ``start`` (a place) and ``size`` in bytes of stretches to remove; they may overlap."""
     bound_batches(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null and text is not null")
+    docs = _documents(docs).where("doc_id is not null and text is not null")
     sorted_out = stored(_sort_out(_find_segments(docs)), "segments")
     compared = _compare_cores(_cut_cores(docs, sorted_out.where(f"kind = {SEGMENT}")), group_rows)
     return sorted_out.where(f"kind = {REPEAT}").select("doc_id", "start", "size").union(compared)
@@ -347,8 +365,8 @@ def find_repeated_spans(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFr
 
 def remove_repeated_spans(docs: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the remaining bytes."""
-    spans = find_repeated_spans(docs, group_rows).groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(spans, "doc_id", "left")
+    spans = _by_text(find_repeated_spans(docs, group_rows), "start", "size")
+    rows = _documents(docs).join(spans, ["doc_id", "part"], "left").select("doc_id", "text", "places")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -14,7 +14,8 @@ import numpy as np
 
 WORDS = 5
 BLOCK_BYTES = 1 << 20
-LONG_WORD = 1 << 16
+LONG_WORD = 64
+"""Longer words are hashed by digest: running sums modulo 2**64 give some long ones the same hash."""
 BASE = 0x9E3779B97F4A7C15
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -41,8 +42,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     """Hashes of all words, and the n + 1 word offsets of the n texts.
 
     A word's hash is a difference of running sums of byte numbers times powers,
-    brought back to the word's start, so no word is handled by itself. Words of
-    over 64 KB are, which keeps the running sums short.
+    brought back to the word's start, so no word is handled by itself, but for
+    the few of more than ``LONG_WORD`` bytes.
     """
     base = offsets[0]
     data, edges = data[base:offsets[-1]], offsets - base
