@@ -9,6 +9,10 @@ does not cost earlier stages.
 3. Of each group of near-duplicates one stays, likewise.
 4. Documents of which a twentieth or more lies in benchmark passages go.
 5. Texts become token ids; the columns of the documents stay beside them.
+
+Columns may have any names; those of the input stay as they are, and ``token_ids`` replaces one of that name. A null text counts
+as empty: it is judged, and all such rows but the first are copies. Rows without an id count as one document if their
+texts are equal. An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -17,13 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm import byte_bpe, decontamination, exact_duplicates, near_duplicates, quality, queries
-from txnrisk.llm.components import stored
+from txnrisk.llm.components import free_name, stored
 from txnrisk.sources.tables import table_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     model = queries.train_quality_model(spark, tables_dir)
-    return quality.score(docs, model, "_quality").where("_quality >= 0.5").select(*docs.columns)
+    name = free_name(docs, "quality")
+    return quality.score(docs, model, name).where(F.col(name) >= 0.5).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
