@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 
 SHARED_BYTES = 1000
 BATCH_BYTES = 8 << 20
-RECORDS_PER_FILE = 50_000
+RECORDS_PER_FILE = 5_000
+"""Keeps WARC files small enough to be read whole, also where pages take 100 KB."""
 RECORD_END = "\r\n\r\n"
 FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
@@ -185,3 +186,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return _files(spark, path, parse, (
         "record_id string, record_type string, url string, date string, head binary, payload_digest string, "
         "payload_bytes long, refers_to string"))
+
+
+def link_revisits(records: DataFrame, key: str) -> DataFrame:
+    """What ``read_warc`` returns, with ``original``: the column ``key`` of the response that a revisit refers to."""
+    responses = records.where("record_type = 'response'").select(F.col("record_id").alias("refers_to"), F.col(key).alias("original"))
+    return records.join(responses, "refers_to", "left")

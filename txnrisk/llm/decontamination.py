@@ -6,9 +6,9 @@ posting lists, each moved back by the term's place in the phrase, are intersecte
 what remains are the places where the phrase can start, and the words around decide.
 
 Which terms are rare is counted over all documents. Only terms that some phrase is
-looked up by are indexed, and one more posting per document holds its length. The
-table of those terms is broadcast in parts of ``TERMS_AT_ONCE``, so the size of a
-broadcast does not depend on the size of the benchmark.
+looked up by are indexed, and one more posting per document holds its length. Terms and
+look-ups are broadcast in parts of ``ROWS_AT_ONCE``, so the size of a broadcast does not depend on
+the size of the benchmark, and no term, however common, gathers its postings in one task.
 
 Words are stretches of ASCII digits, ASCII letters and non-ASCII characters, with
 A-Z lower-cased. A phrase is ``PHRASE`` words in a row of a benchmark item; an item
@@ -21,6 +21,7 @@ All work is done by DataFrame operations.
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from txnrisk.llm.components import stored
 PHRASE = 13
 LISTS = 2
 """Posting lists that are intersected for a phrase."""
-TERMS_AT_ONCE = 200_000
+ROWS_AT_ONCE = 200_000
 DOCUMENT = ["doc_id", "text_hash"]
 
 
@@ -51,22 +52,22 @@ def _phrases(benchmark: DataFrame) -> DataFrame:
 def _rarest_terms(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     """``term``, ``place`` (from 0), ``lists`` and phrase, for the rarest terms of every phrase."""
     terms = stored(phrases.select(F.explode("phrase").alias("term")).distinct(), "terms")
-    counts = None
-    for part in _parts(terms):
+    placed = phrases.select("phrase", "items", F.posexplode("phrase").alias("place", "term"))
+    counted = []
+    for part in _parts(terms, "term"):
         found = docs.select(F.explode(words(F.col("text"))).alias("term")).join(F.broadcast(part), "term")
-        found = found.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-        counts = found if counts is None else counts.union(found)
-    placed = phrases.select("phrase", "items", F.posexplode("phrase").alias("place", "term")).join(counts, "term", "left")
-    ranked = F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term", "place")))
-    rarest = placed.groupBy("phrase", "items").agg(F.slice(ranked, 1, LISTS).alias("rarest"))
+        counts = part.join(found.groupBy("term").agg(F.count(F.lit(1)).alias("n")), "term", "left").fillna(0, ["n"])
+        counted.append(placed.join(F.broadcast(counts), "term"))
+    ranked = F.array_sort(F.collect_list(F.struct("n", "term", "place")))
+    rarest = reduce(DataFrame.union, counted).groupBy("phrase", "items").agg(F.slice(ranked, 1, LISTS).alias("rarest"))
     rarest = rarest.where("rarest[0].n > 0").select("phrase", "items", F.size("rarest").alias("lists"), F.explode("rarest").alias("one"))
     return rarest.select("phrase", "items", "lists", "one.term", "one.place")
 
 
-def _parts(terms: DataFrame) -> list[DataFrame]:
-    """``terms`` in parts that are small enough to broadcast."""
-    number = max(1, -(-terms.count() // TERMS_AT_ONCE))
-    return [terms.where(F.pmod(F.xxhash64("term"), F.lit(number)) == i) for i in range(number)]
+def _parts(rows: DataFrame, *key: str) -> list[DataFrame]:
+    """``rows`` by a hash of their ``key``, in parts that are small enough to broadcast."""
+    number = max(1, -(-rows.count() // ROWS_AT_ONCE))
+    return [rows.where(F.pmod(F.xxhash64(*key), F.lit(number)) == i) for i in range(number)]
 
 
 def build_index(docs: DataFrame, terms: DataFrame, slack: int = 0) -> DataFrame:
@@ -81,7 +82,7 @@ def build_index(docs: DataFrame, terms: DataFrame, slack: int = 0) -> DataFrame:
     reach = PHRASE - 1 + slack
     around = F.slice("words", F.greatest(F.col("position") - reach, F.lit(0)) + 1, F.lit(2 * reach + 1))
     index = None
-    for i, part in enumerate(_parts(terms)):
+    for i, part in enumerate(_parts(terms, "term")):
         part = part.union(terms.sparkSession.sql("SELECT '' AS term")) if i == 0 else part
         found = postings.join(F.broadcast(part), "term").select(
             *DOCUMENT, "term", "position", F.when(F.col("term") != "", around).alias("around"),
@@ -96,7 +97,8 @@ def find_phrases(index: DataFrame, rarest: DataFrame, slack: int = 0) -> DataFra
     With ``slack`` 0 the phrase stands there word by word. With more, its looked-up
     terms are up to so many words off their places and all its words are near.
     """
-    hits = index.where("term != ''").join(rarest, "term").withColumn("start", F.col("position") - F.col("place"))
+    looked_up = [index.where("term != ''").join(F.broadcast(part), "term") for part in _parts(rarest, "term", "phrase")]
+    hits = reduce(DataFrame.union, looked_up).withColumn("start", F.col("position") - F.col("place"))
     if slack == 0:
         at = F.col("before") - F.col("place") + 1
         seen = hits.withColumn("exact", (at >= 1) & (F.slice("around", F.greatest(at, F.lit(1)), F.size("phrase")) == F.col("phrase")))
