@@ -1,5 +1,6 @@
 """Drift, backtests, scorecards and score reasons against plain computations."""
 
+import datetime as dt
 import json
 import math
 from collections import Counter, defaultdict
@@ -8,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from txnrisk.operators.calibration import calibrate
 from txnrisk.operators.drift import drift_by_period
-from txnrisk.operators.scoring import gains_table
+from txnrisk.operators.scoring import exact_auc, gains_table
 from txnrisk.operators.velocity import look_back
 from txnrisk.plans import models, monitoring, scoring
 from txnrisk.session import workspace_path
@@ -128,6 +130,49 @@ def test_reasons_add_up_to_the_score(spark, sf0001):
         assert {r.risk_probability for r in found} == {scores[request]} and p == pytest.approx(scores[request])
 
 
+def test_calibration_never_falls(spark):
+    rng = np.random.default_rng(4)
+    rows = [(v, float(s), int(rng.random() < s / 90)) for v in ("a", "b") for s in rng.integers(0, 60, 400)] + [("c", 1.0, 0)] * 3
+    found = defaultdict(list)
+    for r in calibrate(spark.createDataFrame(rows, "v string, s double, y int").repartition(3), "v", "s", "y").orderBy("v", "step").collect():
+        found[r.v].append(r)
+    for v, steps in found.items():
+        assert [r.step for r in steps] == list(range(1, len(steps) + 1))
+        assert all(a.calibrated < b.calibrated and a.score_to < b.score_from for a, b in zip(steps, steps[1:]))
+        mine = [r for r in rows if r[0] == v]
+        assert sum(r.rows for r in steps) == len(mine) and sum(r.hits for r in steps) == sum(r[2] for r in mine)
+        scores = sorted({r[1] for r in mine})
+        sums = {s: (sum(r[1] == s for r in mine), sum(r[2] for r in mine if r[1] == s)) for s in scores}
+        for i, s in enumerate(scores):  # the least of the means up to any higher score, at the best start below
+            share = lambda a, b: sum(sums[x][1] for x in scores[a:b]) / sum(sums[x][0] for x in scores[a:b])
+            expected = max(min(share(a, b) for b in range(i + 1, len(scores) + 1)) for a in range(i + 1))
+            step, = (r for r in steps if r.score_from <= s <= r.score_to)
+            assert step.calibrated == pytest.approx(expected)
+
+
+def test_who_stops_buying(spark, sf0001):
+    found = monitoring.inactivity_forecast(spark, sf0001).collect()
+    rows = [r for r in read_transactions(spark, sf0001).collect() if r.TransactionStartTime]
+    now = max(r.TransactionStartTime for r in rows) + dt.timedelta(days=1)
+    rows = [r for r in rows if r.CustomerId is not None]
+    test = now - dt.timedelta(days=28)
+    before, after = ({r.CustomerId for r in rows if (r.TransactionStartTime < test) == early} for early in (True, False))
+    expected = {(test, c, int(c not in after)) for c in before} | {(now, c, None) for c in before | after}
+    assert {(r.snapshot, r.CustomerId, r.went_quiet) for r in found} == expected and len(found) == len(expected)
+    known = [r for r in found if r.went_quiet is not None]
+    pairs = [(a.quiet_probability > b.quiet_probability) + (a.quiet_probability == b.quiet_probability) / 2
+             for a in known if a.went_quiet for b in known if not b.went_quiet]
+    assert all(0 <= r.quiet_probability <= 1 for r in found) and sum(pairs) > 0.6 * len(pairs)
+
+
+def test_trees_find_planted_fraud(spark, tmp_path):
+    tables = transactions(spark, tmp_path, 1200, 4)
+    held_out = {r.TransactionId for r in models.stratified_split(spark, tables).where("split = 'test'").collect()}
+    for found in (models.gradient_boosted_trees(spark, tables), models.random_forest(spark, tables, trees=20)):
+        assert exact_auc(found, "FraudResult", "probability").first().auc > 0.7
+        assert {r.TransactionId for r in found.collect()} == held_out
+
+
 def test_equal_scores_share_a_decile(spark):
     df = spark.createDataFrame([(0.9, 1)] * 15 + [(0.5, 0)] * 5 + [(0.4, 1)] * 60 + [(0.1, 0)] * 20, "p double, y int").withColumn("v", F.lit("a"))
     found = gains_table(df, "y", "p", ["v"]).orderBy("decile").collect()

@@ -93,6 +93,24 @@ WHERE CustomerId IS NOT NULL
 GROUP BY CustomerId
 """
 
+CUSTOMER_ACTIVITY_PROFILE_SQL = """
+WITH t AS (SELECT *, CAST(floor(epoch_us(TransactionStartTime) / 3600000000) AS BIGINT) AS h FROM transactions WHERE CustomerId IS NOT NULL),
+hours AS (
+  SELECT CustomerId, CAST(h % 24 AS INTEGER) AS preferred_hour FROM t WHERE h IS NOT NULL
+  GROUP BY CustomerId, h % 24 QUALIFY row_number() OVER (PARTITION BY CustomerId ORDER BY count(*) DESC, h % 24) = 1
+), weekdays AS (
+  SELECT CustomerId, CAST((h // 24 + 3) % 7 AS INTEGER) AS preferred_weekday FROM t WHERE h IS NOT NULL
+  GROUP BY CustomerId, (h // 24 + 3) % 7 QUALIFY row_number() OVER (PARTITION BY CustomerId ORDER BY count(*) DESC, (h // 24 + 3) % 7) = 1
+), sums AS (
+  SELECT CustomerId, min(TransactionStartTime) AS first_time, max(TransactionStartTime) AS last_time, nullif(count(DISTINCT h // 24), 0) AS active_days,
+         count(h) AS timed, count(*) FILTER (Amount > 0) AS debit_count, count(*) FILTER (Amount < 0) AS credit_count,
+         CAST(coalesce(sum(FraudResult), 0) AS BIGINT) AS fraud_count, count(DISTINCT ProductCategory) AS distinct_categories
+  FROM t GROUP BY CustomerId
+)
+SELECT *, timed / active_days AS txn_per_active_day, credit_count / nullif(debit_count + credit_count, 0) AS credit_share
+FROM sums LEFT JOIN hours USING (CustomerId) LEFT JOIN weekdays USING (CustomerId)
+"""
+
 RFM_MONTH_END_HISTORY_SQL = """
 WITH months AS (
   SELECT CAST(unnest(generate_series(date_trunc('month', min(TransactionStartTime)) + INTERVAL 1 MONTH,

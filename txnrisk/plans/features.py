@@ -212,13 +212,13 @@ def feature_matrix_pipeline(numeric: list[str] = MATRIX_NUMERIC,
                             categorical: list[str] = MATRIX_CATEGORICAL,
                             output_col: str = "features") -> Pipeline:
     """Median-impute and standardize numerics, mode-impute and one-hot categoricals."""
+    slots = [f"{c}_onehot" for c in categorical]
+    levels = [enc.ModeImputer(inputCols=categorical), enc.OneHotLevels(inputCols=categorical)] if categorical else []
     return Pipeline(stages=[
         enc.MedianImputer(inputCols=numeric),
         enc.PopulationScaler(inputCols=numeric),
-        enc.ModeImputer(inputCols=categorical),
-        enc.OneHotLevels(inputCols=categorical),
-        enc.FeatureAssembler(inputCols=numeric + [f"{c}_onehot" for c in categorical],
-                             arrayCols=[f"{c}_onehot" for c in categorical], outputCol=output_col),
+        *levels,
+        enc.FeatureAssembler(inputCols=numeric + slots, arrayCols=slots, outputCol=output_col),
     ])
 
 
@@ -319,6 +319,14 @@ def customer_feature_table(spark: SparkSession, tables_dir: str, encoding: str =
     )
 
 
+def customer_features_label_encoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model-ready customer features, a column each, with category and channel as standardized label codes."""
+    names = ["Total_Amount", "Avg_Amount", "Transaction_Count", "Std_Amount", "Transaction_Hour", "Transaction_Day",
+             "Transaction_Month", "Transaction_Year", "ProductCategory", "ChannelId"]
+    long = customer_feature_table(spark, tables_dir, encoding="label")
+    return long.groupBy(CUSTOMER_ID).pivot("feature", names).agg(F.first("value"))
+
+
 def _slots(column: str) -> Column:
     """The entries of a one-hot column, each with its level's number."""
     return F.transform(f"{column}_onehot", lambda value, code: F.struct(

@@ -7,16 +7,23 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions import timeparts as tp
 from txnrisk.operators import models as mdl
+from txnrisk.operators.calibration import calibrate
+from txnrisk.operators.customers import rfm_measures
 from txnrisk.operators.drift import drift_by_period
 from txnrisk.operators.scoring import exact_auc
 from txnrisk.plans.features import feature_matrix_pipeline
 from txnrisk.plans.ingest import ingest_transaction_files
 from txnrisk.plans.models import RISK_CATEGORICAL, RISK_NUMERIC, with_time_inputs
-from txnrisk.schema import CUSTOMER_ID, MATRIX_CATEGORICAL, MATRIX_NUMERIC, TARGET, TIME, TRANSACTION_COLUMNS
-from txnrisk.session import new_output, use_utc
+from txnrisk.plans.scoring import scored_by_every_version
+from txnrisk.schema import CUSTOMER_ID, MATRIX_CATEGORICAL, MATRIX_NUMERIC, RFM_MEASURES, TARGET, TIME, TRANSACTION_COLUMNS
+from txnrisk.session import ensure_checkpoint_dir, new_output, use_utc
 from txnrisk.sources.tables import read_transactions
 
 
+QUIET_DAYS = 28
+FORECAST_SCHEMA = "snapshot timestamp, CustomerId string, went_quiet int, quiet_probability double"
+
+
 def feature_drift_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Population stability of every input of the risk model, per week and against the training table.
 
@@ -30,6 +37,49 @@ def feature_drift_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drift.withColumnRenamed("period", "week_start")
 
 
+def scorer_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fraud rate that each range of a stored scorer's probability stands for, per version; saved for look-ups."""
+    use_utc(spark)
+    scored = scored_by_every_version(spark, tables_dir).select(
+        "model_version", F.round("risk_probability", 9).alias("score"), F.coalesce((F.col(TARGET) == 1).cast("int"), F.lit(0)).alias("fraud"))
+    path = new_output(spark, tables_dir, "scoring", "calibration")
+    calibrate(scored, "model_version", "score", "fraud").withColumnsRenamed({"hits": "frauds", "calibrated": "calibrated_probability"}).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def inactivity_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that a customer buys nothing for ``QUIET_DAYS``, learnt from how earlier behaviour went on.
+
+    The model is fitted on the customers of a snapshot two such spans back, and applied to those of one span back,
+    whose outcome is known, and of now. It is saved with its preprocessing.
+    """
+    use_utc(spark)
+    ensure_checkpoint_dir(spark)
+    txn = read_transactions(spark, tables_dir).where(F.col(TIME).isNotNull() & F.col(CUSTOMER_ID).isNotNull())
+    latest = read_transactions(spark, tables_dir).agg(F.unix_micros(F.max(TIME)).alias("t")).first()["t"]
+    if latest is None:
+        return spark.createDataFrame([], FORECAST_SCHEMA)
+    span = QUIET_DAYS * tp.MICROS_PER_DAY
+
+    def customers_at(back: int) -> DataFrame:
+        now = latest + tp.MICROS_PER_DAY - back * span
+        at = F.timestamp_micros(F.lit(now))
+        bought = txn.where((F.col(TIME) >= at) & (F.col(TIME) < F.timestamp_micros(F.lit(now + span)))).select(F.col(CUSTOMER_ID).alias("_buyer")).distinct()
+        known = rfm_measures(txn.where(F.col(TIME) < at), at).join(bought, F.col(CUSTOMER_ID) == F.col("_buyer"), "left")
+        quiet = F.col("_buyer").isNull().cast("int") if back else F.lit(None).cast("int")
+        return known.withColumns({"snapshot": at, "went_quiet": quiet}).drop("_buyer")
+
+    train = customers_at(2).checkpoint()
+    classes = [r["went_quiet"] for r in train.select("went_quiet").distinct().collect()]
+    rows = customers_at(1).unionByName(customers_at(0))
+    if len(classes) < 2:  # nothing to tell apart
+        return rows.select("snapshot", CUSTOMER_ID, "went_quiet", F.lit(classes[0] if classes else None).cast("double").alias("quiet_probability"))
+    learner = mdl.logistic("went_quiet", 1.0, "l2", train.count())
+    model = mdl.fit_pipeline(feature_matrix_pipeline(RFM_MEASURES, []), learner, train)
+    model.save(new_output(spark, tables_dir, "models", "inactivity"))
+    return mdl.class1_probability(model.transform(rows), "quiet_probability").select("snapshot", CUSTOMER_ID, "went_quiet", "quiet_probability")
+
+
 BACKTEST_SCHEMA = "month date, train_rows bigint, test_rows bigint, frauds bigint, expected_frauds double, roc_auc double"
 
 

@@ -157,6 +157,58 @@ def _txn(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_transactions(spark, tables_dir)
 
 
+MISSING_REPORT_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY nulls DESC, position) AS INTEGER) AS rank, column_name, nulls, null_pct
+FROM ({COLUMN_PROFILE_SQL}) WHERE nulls > 0
+"""
+
+CATEGORY_SHARES_SQL = f"""
+WITH c AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS count FROM transactions WHERE {c} IS NOT NULL GROUP BY {c}" for c in TEXT_COLUMNS)})
+SELECT column_name, value, count, 100.0 * count / sum(count) OVER one AS share
+FROM c WINDOW one AS (PARTITION BY column_name) QUALIFY count(*) OVER one BETWEEN 2 AND 10
+"""
+
+_PAIRS = [(i, j) for i in range(len(NUMERIC_COLUMNS)) for j in range(i + 1, len(NUMERIC_COLUMNS))]
+HIGH_CORRELATIONS_SQL = f"""
+WITH p AS ({" UNION ALL ".join(
+    f"SELECT {i} AS a, {j} AS b, '{NUMERIC_COLUMNS[i]}' AS col_a, '{NUMERIC_COLUMNS[j]}' AS col_b, "
+    f"corr({NUMERIC_COLUMNS[i]}, {NUMERIC_COLUMNS[j]}) AS r FROM transactions" for i, j in _PAIRS)})
+SELECT CAST(row_number() OVER (ORDER BY abs(r) DESC, a, b) AS INTEGER) AS rank, col_a, col_b, r FROM p WHERE NOT isnan(r) AND abs(r) > 0.7
+"""
+
+TOP_OUTLIER_COLUMNS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY outlier_pct DESC, list_position({NUMERIC_COLUMNS}, column_name)) AS INTEGER) AS rank, column_name, outlier_pct
+FROM ({OUTLIER_SUMMARY_SQL}) QUALIFY rank <= 6
+"""
+
+DENSITY_PROFILE_SQL = f"""
+WITH v AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS value FROM transactions WHERE {c} IS NOT NULL" for c in NUMERIC_COLUMNS)}),
+s AS (
+  SELECT column_name, count(*) AS n, avg(value) AS mean, median(value) AS median, min(value) AS low, max(value) AS high,
+         stddev_samp(value) * pow(count(*), -0.2) AS h
+  FROM v GROUP BY column_name HAVING min(value) < max(value)
+), w AS (SELECT column_name, value, count(*) AS k FROM v GROUP BY column_name, value),
+x AS (SELECT *, low + point * (high - low) / 99 AS x FROM s, (SELECT CAST(unnest(range(100)) AS INTEGER) AS point))
+SELECT column_name, point, x, sum(k * exp(-pow((x - value) / h, 2) / 2)) / (n * h * sqrt(2 * pi())) AS density, mean, median
+FROM x JOIN w USING (column_name) GROUP BY column_name, point, x, n, h, mean, median
+"""
+
+AMOUNT_DRIFT_BY_WEEK_SQL = """
+WITH e AS (SELECT quantile_cont(Amount, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) AS edges FROM transactions),
+b AS (
+  SELECT CAST(floor(epoch_us(TransactionStartTime) / 86400000000) AS INTEGER) AS day, len([x FOR x IN edges IF x < Amount]) AS bin
+  FROM transactions, e WHERE Amount IS NOT NULL
+), w AS (SELECT DATE '1970-01-01' + (day - (day + 3) % 7) AS week_start, bin FROM b WHERE day IS NOT NULL),
+shares AS (
+  SELECT week_start, count(*) AS values, bins.bin,
+         greatest(count_if(w.bin = bins.bin) / count(*), 0.0001) AS now,
+         greatest((SELECT count_if(b.bin = bins.bin) / count(*) FROM b), 0.0001) AS usual
+  FROM w, (SELECT unnest(range(10)) AS bin) AS bins GROUP BY week_start, bins.bin
+)
+SELECT week_start, values, sum((now - usual) * ln(now / usual)) AS psi FROM shares GROUP BY week_start, values
+"""
+
+
 def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: rows, columns by kind, missing cells and duplicate rows."""
     return prof.dataset_summary(_txn(spark, tables_dir), NUMERIC_COLUMNS, TEXT_COLUMNS)
