@@ -28,16 +28,15 @@ def test_exact_quantiles_match_numpy_with_a_hot_key(spark):
     rows += [(f"k{i % 40}", float(v)) for i, v in enumerate(rng.normal(0, 100, 800).round(1))]
     rows += [("hot", None), ("solo", 5.0), (None, 1.0), (None, 4.0)]
     df = spark.createDataFrame(rows, "k string, v double")
-    got = {(r.k, r.q): r.quantile for r in exact_quantiles(df, ["k"], "v", [0.0, 0.25, 0.5, 0.9, 1.0], 6).collect()}
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
     groups = {}
     for k, v in rows:
         if v is not None:
             groups.setdefault(k, []).append(v)
-    for k, vals in groups.items():
-        for q, p in enumerate([0.0, 0.25, 0.5, 0.9, 1.0]):
-            assert math.isclose(got[(k, q)], float(np.quantile(vals, p)), rel_tol=1e-12, abs_tol=1e-9)
-
-
+    expected = {(k, q, p): float(np.quantile(vals, p)) for k, vals in groups.items() for q, p in enumerate(probs)}
+    for most_values in (100, 1000):  # one group has more than 100 distinct values
+        got = {(r.k, r.q, r.p): r.quantile for r in exact_quantiles(df, ["k"], "v", probs, 6, most_values).collect()}
+        assert got == pytest.approx(expected, rel=1e-12, abs=1e-9)
 
 
 def test_median_and_quartiles_of_1_2_3_10(spark):

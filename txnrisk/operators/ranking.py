@@ -97,12 +97,17 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     )
 
 
+MOST_VALUES = 1_000_000
+"""Distinct values of a group that one task may hold to find its quantiles."""
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
     probs: Sequence[float],
     num_partitions: int | None = None,
+    most_values: int = MOST_VALUES,
 ) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` per ``keys`` group.
 
@@ -111,6 +116,9 @@ def exact_quantiles(
     (so 1, 2, 3, 10 have median 2.5 and quartiles 1.75 and 4.75). Nulls are
     skipped; a group with no value has no output row.
 
+    Distinct values are counted first. If no group has more than ``most_values`` of them, each
+    is finished by one task; otherwise the values of all groups are ranked over ranges.
+
     Returns ``keys..., q (index into probs), p, quantile``.
     """
     keys = list(keys)
@@ -119,6 +127,12 @@ def exact_quantiles(
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("_cnt"))
     )
+    largest = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("n")).first()["n"] or 0
+    if largest <= most_values:
+        places = F.array(*[F.struct(F.lit(i).alias("q"), F.lit(float(p)).alias("p")) for i, p in enumerate(probs)])
+        found = counts.groupBy(*keys).agg(F.percentile(F.col(value).cast("double"), [float(p) for p in probs], F.col("_cnt")).alias("_found"))
+        return found.select(*keys, F.posexplode("_found").alias("_at", "quantile"), places.alias("_places")).select(
+            *keys, F.get("_places", F.col("_at"))["q"].alias("q"), F.get("_places", F.col("_at"))["p"].alias("p"), "quantile")
     ranked = rank_within(counts, keys, [value], weight="_cnt", num_partitions=num_partitions)
     probs_arr = F.array(*[F.lit(float(p)) for p in probs])
     exploded = ranked.select(
