@@ -13,7 +13,7 @@ from txnrisk.operators import encoders as enc
 from txnrisk.operators import profile as prof
 from txnrisk.operators import scoring as sc
 from txnrisk.operators import splits
-from txnrisk.operators.ranking import exact_quantiles, quantiles_wide, rank_within
+from txnrisk.operators.ranking import exact_quantiles, quantiles_wide, rank_within, value_counts
 
 UTC = dt.timezone.utc
 
@@ -204,3 +204,12 @@ def test_group_split_keeps_customers_whole(spark):
     assert out.where(F.col("CustomerId").isNull()).first().split == "train"
     tests = groups.where(F.col("split") == "test").groupBy("_class").count().collect()
     assert {r._class: r["count"] for r in tests} == {0: 11, 1: 2}
+
+
+def test_value_counts_deal_ids_to_more_tasks_and_send_common_values_once(spark):
+    rows = spark.range(0, 20_000, 1, 2).select(F.concat(F.lit("T"), "id").alias("id"), F.when(F.col("id") % 10 > 0, "KES").alias("currency"))
+    counts = value_counts(rows, ["id", "currency"], pairs_per_task=1_000)
+    assert counts.where("column_name = 'currency'").collect() == [("currency", 1, "KES", 18_000)]
+    assert counts.where("column_name = 'id' AND count = 1 AND position = 0").count() == 20_000
+    sizes = [r["count"] for r in counts.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 40 and max(sizes) < 1_000

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions import timeparts as tp
-from txnrisk.operators.ranking import exact_quantiles, quantiles_wide
+from txnrisk.operators.ranking import exact_quantiles, quantiles_wide, value_counts
 
 SQRT_2PI = math.sqrt(2 * math.pi)
 
@@ -341,12 +341,6 @@ def high_correlations(df: DataFrame, cols: list[str], threshold: float = 0.7) ->
 
 # ------------------------------------------------------------------ text
 
-def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
-    """``column_name, position, value, count`` of non-null values per column."""
-    long = stack(df, cols, "string").where(F.col("value").isNotNull())
-    return long.groupBy("column_name", "position", "value").agg(F.count(F.lit(1)).alias("count"))
-
-
 def cardinality(df: DataFrame, cols: list[str]) -> DataFrame:
     """Exact distinct non-null values per column (0 for an all-null column)."""
     counts = value_counts(df, cols).groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
