@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -213,3 +214,9 @@ def test_value_counts_deal_ids_to_more_tasks_and_send_common_values_once(spark):
     assert counts.where("column_name = 'id' AND count = 1 AND position = 0").count() == 20_000
     sizes = [r["count"] for r in counts.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 40 and max(sizes) < 1_000
+
+
+def test_modes_are_the_same_from_many_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(enc, "value_counts", partial(value_counts, pairs_per_task=1))
+    rows = spark.createDataFrame([("b", None), ("a", "x"), ("b", "x"), ("a", None), (None, "y")], "k string, v string")
+    assert sorted(enc.fit_modes(rows, ["k", "v"]).collect()) == [("k", "a", 2, 1), ("v", "x", 2, 2)]
