@@ -94,7 +94,9 @@ def out_of_time_backtest(spark: SparkSession, tables_dir: str, c: float = 1.0, p
     months = txn.groupBy(F.trunc(tp.utc_date(TIME), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col(TARGET) == 1).alias("frauds"), F.count_if(F.col(TARGET) == 0).alias("honest"))
     path, earlier, tested = new_output(spark, tables_dir, "backtests"), [], []
-    for m in months.orderBy("month").collect():
+    months = months.orderBy("month").collect()
+    txn = mdl.deal(txn.select("TransactionId", TIME, *MATRIX_NUMERIC, *MATRIX_CATEGORICAL, TARGET), sum(m["rows"] for m in months))
+    for m in months:
         if sum(e["frauds"] for e in earlier) and sum(e["honest"] for e in earlier):
             start = F.lit(m["month"]).cast("timestamp")
             train = txn.where(F.col(TIME) < start)
