@@ -220,3 +220,14 @@ def test_modes_are_the_same_from_many_small_tasks(spark, monkeypatch):
     monkeypatch.setattr(enc, "value_counts", partial(value_counts, pairs_per_task=1))
     rows = spark.createDataFrame([("b", None), ("a", "x"), ("b", "x"), ("a", None), (None, "y")], "k string, v string")
     assert sorted(enc.fit_modes(rows, ["k", "v"]).collect()) == [("k", "a", 2, 1), ("v", "x", 2, 2)]
+
+
+def test_full_rows_are_counted_in_tasks_of_bounded_size(spark):
+    df = spark.range(6_000).selectExpr("if(id < 2000, 'copy', concat('T', id)) AS id", "if(id < 2000, null, 0.5D * id) AS amount", "timestamp_seconds(if(id < 2000, 1, id)) AS at")
+    counts = prof.row_occurrences(df, rows_per_task=100)
+    assert counts.dtypes == [*df.dtypes, ("occurrences", "bigint")]
+    assert counts.where("occurrences > 1").collect() == [("copy", None, dt.datetime.fromtimestamp(1), 2_000)]
+    sizes = [r["count"] for r in counts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4_001 and len(sizes) == 60 and max(sizes) < 200
+    zeros = spark.createDataFrame([(0.0,), (-0.0,), (None,), (None,)], "x double")
+    assert sorted(r.occurrences for r in prof.row_occurrences(zeros).collect()) == [2, 2]

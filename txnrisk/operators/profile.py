@@ -9,12 +9,15 @@ decile edges) reach the driver, and those are bounded by the column count.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions import timeparts as tp
 from txnrisk.operators.ranking import exact_quantiles, quantiles_wide, value_counts
+from txnrisk.session import shuffle_partitions
 
 SQRT_2PI = math.sqrt(2 * math.pi)
 
@@ -38,9 +41,27 @@ def column_list(df: DataFrame, cols: list[str]) -> DataFrame:
 
 # --------------------------------------------------------------- structure
 
-def row_occurrences(df: DataFrame) -> DataFrame:
-    """Each distinct full row with ``occurrences``; nulls compare equal."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("occurrences"))
+ROWS_PER_TASK = 250_000
+"""Rows that a task of :func:`row_occurrences` gets at most, if all of them differ."""
+
+
+def row_occurrences(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Each distinct full row with ``occurrences``; nulls compare equal.
+
+    Nearly all rows differ, so tasks must grow in number with the table, not in size. Each batch of rows is counted
+    where it is read, so copies of one row are not sent one by one.
+    """
+    names = [f"_{i}" for i in range(len(df.columns))]
+    rows = df.toDF(*names).withColumn("occurrences", F.lit(1).cast("long"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = pa.Table.from_batches([batch]).group_by(names, use_threads=False).aggregate([("occurrences", "sum")])
+            yield from counted.select([*names, "occurrences_sum"]).rename_columns(batch.schema.names).to_batches()
+
+    tasks = max(shuffle_partitions(df.sparkSession), -(-df.count() // rows_per_task))
+    dealt = rows.mapInArrow(count, rows.schema).withColumn("_row", F.xxhash64(*names)).repartition(tasks, "_row")
+    return dealt.groupBy("_row", *names).agg(F.sum("occurrences").alias("occurrences")).drop("_row").toDF(*df.columns, "occurrences")
 
 
 def dataset_summary(df: DataFrame, numeric: list[str], categorical: list[str]) -> DataFrame:
@@ -50,7 +71,7 @@ def dataset_summary(df: DataFrame, numeric: list[str], categorical: list[str]) -
     each group's null count times its size, the missing cells.
     """
     nulls_in_row = sum(F.col(c).isNull().cast("long") for c in df.columns)
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    groups = row_occurrences(df).withColumnRenamed("occurrences", "_n")
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
         F.lit(len(df.columns)).alias("columns"),
@@ -409,7 +430,7 @@ def business_rule_checks(df: DataFrame) -> DataFrame:
     """Rows breaking each basic business rule, all rules always listed."""
     cur = F.col("CurrencyCode")
     rules = row_rules() | {"currency_variant": cur.isNotNull() & (cur != F.upper(F.trim(cur)))}
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    groups = row_occurrences(df).withColumnRenamed("occurrences", "_n")
     agg = groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows"),
         (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).alias("repeated_row"),
