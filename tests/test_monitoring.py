@@ -182,7 +182,8 @@ def test_equal_scores_share_a_decile(spark):
     assert {(r.fraud_capture, r.separation) for r in only} == {(None, None)}
 
 
-def test_look_back_of_a_customer_with_a_third_of_all_rows(spark):
+@pytest.mark.parametrize("most_rows", [0, 100, 3_000])  # all customers, one and none are worked on by slots
+def test_look_back_of_a_customer_with_a_third_of_all_rows(spark, most_rows):
     rng = np.random.default_rng(2)
     hour = 3_600_000_000
     times = rng.integers(0, 40 * hour, 1500) // 1000 * 1000
@@ -191,7 +192,7 @@ def test_look_back_of_a_customer_with_a_third_of_all_rows(spark):
     df = spark.createDataFrame(rows + [(9000, None, 5, 1.0), (9001, "hot", None, 1.0)], "id int, c string, us long, amount double").selectExpr(
         "id", "c", "timestamp_micros(us) AS at", "amount")
     spans = {"1h": hour, "6h": 6 * hour}
-    found = {r.id: r for r in look_back(df, "c", "at", "amount", spans, ["id"]).collect()}
+    found = {r.id: r for r in look_back(df, "c", "at", "amount", spans, ["id"], most_rows=most_rows).collect()}
     assert len(found) == 1502 and set(found[9000][1:]) == set(found[9001][1:]) == {None}
     of = defaultdict(list)
     for row in rows:
@@ -204,3 +205,22 @@ def test_look_back_of_a_customer_with_a_third_of_all_rows(spark):
         assert found[i].seconds_since_previous == (None if last is None else pytest.approx((t - last) / 1e6))
     with pytest.raises(ValueError, match="multiples"):
         look_back(df, "c", "at", "amount", {"x": 5}, ["id"])
+
+
+def test_rows_of_ordinary_customers_move_once(spark):
+    df = spark.range(600).selectExpr("id", "concat('c', id % 50) AS c", "timestamp_seconds(id * 900) AS at", "double(id) AS amount")
+    found = look_back(df, "c", "at", "amount", {"24h": 86_400_000_000}, ["id"])
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("most_rows", [0, 3_000])
+def test_look_back_keeps_repeated_rows_and_rows_without_customer_or_time(spark, most_rows):
+    rows = [(1, "a", 10, 5.0), (1, "a", 10, 5.0), (2, "a", 20, None), (3, "a", None, 7.0), (3, "a", None, 7.0), (4, None, 15, 1.0), (4, None, 15, 1.0), (5, None, None, None)]
+    df = spark.createDataFrame(rows, "id int, c string, s long, amount double").selectExpr("id", "c", "timestamp_seconds(s) AS at", "amount")
+    found = look_back(df, "c", "at", "amount", {"1h": 3_600_000_000}, ["id"], most_rows=most_rows).collect()
+    none = (None, None, None)
+    assert sorted(tuple(r) for r in found if r.id < 3) == [(1, 0, 0.0, None), (1, 0, 0.0, None), (2, 2, 10.0, 10.0)]
+    assert sorted(tuple(r) for r in found if r.id > 2) == [(3, *none), (3, *none), (4, *none), (4, *none), (5, *none)]
+    assert look_back(df.limit(0), "c", "at", "amount", {"1h": 3_600_000_000}, ["id"], most_rows=most_rows).collect() == []

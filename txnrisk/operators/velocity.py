transaction_velocity: find earlier activity in one window per customer

Symptom: transaction_velocity shuffled about ten times the size of the table it read.
Evidence: on 2.2 million transactions (0.05 GB) it wrote 466 MB and read 647 MB of shuffle data, since every row was sent to three time slots, and totals of slots were sent as well.
Fix: rows of a customer now meet in one window, so each moves once. Only customers with over 3,000 rows are still cut into time slots, so that none of them fills a task.
Effect: at 1 GB of input CPU 1617 -> 525 s, shuffle 4.66 -> 1.35 GB, spill 0.00 -> 0.05 GB, read 0.46 -> 0.30 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 705 -> 1007 MB; at 6 GB of input CPU 8282 -> 2234 s, shuffle 28.76 -> 8.42 GB, spill 1.64 -> 0.26 GB, read 2.72 -> 1.77 GB, longest task 49 -> 22 s, peak JVM execution memory of a task 1040 -> 1007 MB; with hot keys, at 1 GB of input CPU 1706 -> 514 s, shuffle 4.66 -> 1.35 GB, spill 0.00 -> 0.05 GB, read 0.45 -> 0.30 GB, longest task 45 -> 18 s, peak JVM execution memory of a task 705 -> 1007 MB.

@@ -1,11 +1,14 @@
 """What a customer did in the hours before each transaction, however many transactions it has.
 
-A window over all rows of a customer breaks when one customer holds a large share of the
-table. Here time is cut into slots, and a span is a whole number of slots. The rows in the span
+Most customers have few transactions. One window over a customer's rows in order of time then finds everything,
+and each row moves to its customer once.
+
+Such a window breaks when one customer holds a large share of the table. For customers with very many rows time is
+cut into slots, and a span is a whole number of slots. The rows in the span
 before a time in slot ``s`` are then those of ``s`` before it, all rows of the whole slots between, and rows of
 the slot one span back that lie as far into their slot as that time or further. So a row only meets
 rows of its own slot and of one earlier slot per span; the slots between count by their totals.
-No task has to hold more of a customer than that.
+No task has to hold more of such a customer than that.
 
 Sums add up parts and never subtract running totals, so small amounts after large ones keep
 their digits.
@@ -13,57 +16,103 @@ their digits.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions import timeparts as tp
 
 SLOT = tp.MICROS_PER_HOUR
+MOST_ROWS = 3_000
+"""Rows of a key that one window may hold. Its work for a row grows with the rows in the span before it; if many more lie there, slots take less."""
+KEY_GROUPS = 65_536
+"""Keys are told apart by a hash of so many values, so the list of those with many rows stays short at any table size."""
 
 
 def look_back(rows: DataFrame, key: str, time: str, amount: str, spans: dict[str, int], keep: list[str],
-              slot: int = SLOT) -> DataFrame:
+              slot: int = SLOT, most_rows: int = MOST_ROWS, counted: DataFrame | None = None) -> DataFrame:
     """``keep``, then ``count_<name>`` and ``amount_<name>`` of every span, and ``seconds_since_previous``.
 
     ``spans`` maps names to microseconds, multiples of ``slot``. A span reaches from its length before a
     row's time up to that time, which is left out, so rows at the same instant do not count each
     other. All results are null where ``key`` or ``time`` is, and such rows count for no other.
+
+    Keys with over ``most_rows`` rows are worked on slot by slot. ``counted`` may name a table that has at least the
+    rows of ``rows`` and is cheaper to read, to count them in.
     """
     if any(span % slot or span <= 0 for span in spans.values()):
         raise ValueError(f"spans must be multiples of {slot} microseconds: {spans}")
-    steps = {name: span // slot for name, span in spans.items()}
+    large = _large_groups(rows if counted is None else counted, key, most_rows)
+    if not large:
+        return _by_key(rows, key, time, amount, spans, keep)
+    is_large = _group(key).isin(large) & F.col(key).isNotNull() & F.col(time).isNotNull()
+    return _by_slot(rows.where(is_large), key, time, amount, spans, keep, slot).unionByName(
+        _by_key(rows.where(~is_large), key, time, amount, spans, keep))
+
+
+def _group(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS))
+
+
+def _large_groups(rows: DataFrame, key: str, most_rows: int) -> list[int]:
+    """The groups of keys in which one has over ``most_rows`` rows."""
+    counts = rows.where(F.col(key).isNotNull()).groupBy(F.xxhash64(key).alias("_hash")).agg(F.count(F.lit(1)).alias("_n"))
+    return [r[0] for r in counts.where(F.col("_n") > most_rows).select(F.pmod("_hash", F.lit(KEY_GROUPS))).distinct().collect()]
+
+
+def _by_key(rows: DataFrame, key: str, time: str, amount: str, spans: dict[str, int], keep: list[str]) -> DataFrame:
+    """All results from one window over the rows of each key."""
     usable = F.col(key).isNotNull() & F.col(time).isNotNull()
+    # rows without key or time would all meet in one task; each goes its own way
+    apart = F.when(~usable, F.xxhash64(*keep))
+    timed = rows.select(*dict.fromkeys([*keep, key]), F.col(amount).cast("double").alias("_amount"), tp.micros(time).alias("_at"), apart.alias("_apart"))
+    by_time = Window.partitionBy(key, "_apart").orderBy("_at")
+    found = {}
+    for name, span in spans.items():
+        before = by_time.rangeBetween(-span, -1)
+        found[f"count_{name}"] = F.count(F.lit(1)).over(before)
+        found[f"amount_{name}"] = F.coalesce(F.sum("_amount").over(before), F.lit(0.0))
+    previous = F.max("_at").over(by_time.rangeBetween(Window.unboundedPreceding, -1))
+    found["seconds_since_previous"] = (F.col("_at") - previous) / 1e6
+    return timed.select(*keep, *[F.when(F.col("_apart").isNull(), value).alias(name) for name, value in found.items()])
+
+
+def _by_slot(rows: DataFrame, key: str, time: str, amount: str, spans: dict[str, int], keep: list[str], slot: int) -> DataFrame:
+    """The same for rows that have a key and a time, of which no task gets more than those of a few slots of a key."""
+    steps = {name: span // slot for name, span in spans.items()}
     into = F.pmod(tp.micros(time), F.lit(slot))
-    timed = rows.where(usable).select(
+    timed = rows.select(
         F.struct(*keep).alias("_row"), F.col(key).alias("_key"), ((tp.micros(time) - into) / F.lit(slot)).cast("long").alias("_slot"),
         into.alias("_into"), F.col(amount).cast("double").alias("_amount"))
 
-    parts = [timed.withColumn("_kind", F.lit("own")), _earlier_slots(timed, steps, slot).withColumn("_kind", F.lit("earlier"))]
-    parts += [timed.select("_key", (F.col("_slot") + step).alias("_slot"), "_into", "_amount", F.lit(name).alias("_kind"))
-              for name, step in steps.items()]
-    met = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    # every row goes to its own slot, and to the slots from which a span reaches back into its own
+    places = F.array(*[F.struct(F.lit(kind).alias("_kind"), F.lit(step).alias("_step")) for kind, step in {"own": 0, **steps}.items()])
+    met = timed.select("*", F.inline(places)).select(
+        F.when(F.col("_kind") == "own", F.col("_row")).alias("_row"), "_key", (F.col("_slot") + F.col("_step")).alias("_slot"), "_into", "_amount", "_kind")
+    met = met.unionByName(_earlier_slots(timed, steps, slot).withColumn("_kind", F.lit("earlier")), allowMissingColumns=True)
 
     own = F.col("_kind") == "own"
     group = Window.partitionBy("_key", "_slot")
     before = group.orderBy("_into").rangeBetween(Window.unboundedPreceding, -1)
     from_there_on = group.orderBy(F.desc("_into")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # windows of one order are asked for together and share a sort
     found = {"_n": F.count(F.when(own, 1)).over(before), "_sum": F.sum(F.when(own, F.col("_amount"))).over(before),
-             "_last": F.coalesce(F.col("_slot") * slot + F.max(F.when(own, F.col("_into"))).over(before), F.max("_last_before").over(group))}
+             "_last": F.max(F.when(own, F.col("_into"))).over(before), "_last_earlier": F.max("_last_before").over(group)}
     for name in spans:
         late = F.col("_kind") == name
-        found[f"count_{name}"] = _sum("_n", F.max(f"_n_{name}").over(group), F.count(F.when(late, 1)).over(from_there_on)).cast("long")
-        found[f"amount_{name}"] = _sum("_sum", F.max(f"_sum_{name}").over(group), F.sum(F.when(late, F.col("_amount"))).over(from_there_on))
-    for name, value in found.items():
-        met = met.withColumn(name, value)
-    results = [c for c in found if not c.startswith("_")]
-    done = met.where(own).select("_row.*", *results, ((F.col("_slot") * slot + F.col("_into") - F.col("_last")) / 1e6).alias("seconds_since_previous"))
-    return done.unionByName(rows.where(~usable).select(*keep), allowMissingColumns=True)
+        found |= {f"_between_n_{name}": F.max(f"_n_{name}").over(group), f"_late_n_{name}": F.count(F.when(late, 1)).over(from_there_on),
+                  f"_between_sum_{name}": F.max(f"_sum_{name}").over(group), f"_late_sum_{name}": F.sum(F.when(late, F.col("_amount"))).over(from_there_on)}
+    start = F.col("_slot") * slot
+    last = F.coalesce(start + F.col("_last"), F.col("_last_earlier"))
+    results = {}
+    for name in spans:
+        results[f"count_{name}"] = _sum("_n", f"_between_n_{name}", f"_late_n_{name}").cast("long")
+        results[f"amount_{name}"] = _sum("_sum", f"_between_sum_{name}", f"_late_sum_{name}").cast("double")
+    results["seconds_since_previous"] = (start + F.col("_into") - last) / 1e6
+    return met.withColumns(found).where(own).select("_row.*", *[value.alias(name) for name, value in results.items()])
 
 
-def _sum(*parts: str | Column) -> Column:
-    return sum((F.coalesce(F.col(p) if isinstance(p, str) else p, F.lit(0)) for p in parts), F.lit(0))
+def _sum(*parts: str) -> Column:
+    return sum((F.coalesce(p, F.lit(0)) for p in parts), F.lit(0))
 
 
 def _earlier_slots(timed: DataFrame, steps: dict[str, int], slot: int) -> DataFrame:
