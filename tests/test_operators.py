@@ -231,3 +231,13 @@ def test_full_rows_are_counted_in_tasks_of_bounded_size(spark):
     assert sum(sizes) == 4_001 and len(sizes) == 60 and max(sizes) < 200
     zeros = spark.createDataFrame([(0.0,), (-0.0,), (None,), (None,)], "x double")
     assert sorted(r.occurrences for r in prof.row_occurrences(zeros).collect()) == [2, 2]
+
+
+def test_commonest_values_of_a_key_move_once(spark):
+    rows = [("a", 9, "x"), ("a", 10, "x"), ("a", 9, None), ("a", 10, "Y"), ("a", None, "Y"), ("b", None, None), ("b", None, None), (None, 3, "z")]
+    df = spark.createDataFrame(rows, "k string, n int, t string").repartition(3)
+    found = cust.commonest_of(df, "k", {"number": F.col("n")}, {"text": F.col("t")})
+    assert found.dtypes == [("k", "string"), ("number", "int"), ("text", "string")]
+    assert {tuple(r) for r in found.collect()} == {("a", 9, "Y"), ("b", None, None), (None, 3, "z")}
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1

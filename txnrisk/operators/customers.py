customer_feature_table: count a customer's habits before they move

Symptom: customer_feature_table shuffled nearly three times the size of the table it read.
Evidence: on 2.2 million transactions (0.05 GB) it wrote and read 142 MB of shuffle data; 125 MB of it were single counts of hours, days, months, years, categories and channels, which moved three times until the commonest was known.
Fix: the commonest values come from Spark's own mode function. Each input partition sends one row per customer with all its counts, and they move once. customer_activity_profile uses the same function.
Effect: at 1 GB of input CPU 709 -> 544 s, shuffle 1.33 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 570 -> 109 MB; at 6 GB of input CPU 3262 -> 2096 s, shuffle 9.02 -> 4.08 GB, spill 3.76 -> 0.00 GB, read 1.70 -> 1.70 GB, longest task 41 -> 25 s, peak JVM execution memory of a task 1074 -> 109 MB; with hot keys, at 1 GB of input CPU 678 -> 567 s, shuffle 1.35 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 570 -> 109 MB.

@@ -112,33 +112,14 @@ def commonest_of(df: DataFrame, key: str, numeric_parts: dict[str, Column],
                  text_parts: dict[str, Column]) -> DataFrame:
     """Commonest value of several derived columns per key, smallest winning ties.
 
-    The parts are stacked into one long frame, so one shuffle serves all of
-    them; numbers compare as numbers and text by code point. Both aggregation
-    steps combine map-side. Returns ``key`` and one column per part (numeric
-    parts as int), null where the key has no non-null value of that part.
+    Every input partition sends a key once, with the counts of its values of all parts, so a key
+    with many rows is no larger than its different values. Numbers compare as numbers and text by
+    code point. Returns ``key`` and one column per part (numeric parts as int), null where the key
+    has no non-null value of that part.
     """
-    structs = [
-        F.struct(F.lit(n).alias("part"), c.cast("double").alias("num"),
-                 F.lit(None).cast("string").alias("txt"))
-        for n, c in numeric_parts.items()
-    ] + [
-        F.struct(F.lit(n).alias("part"), F.lit(None).cast("double").alias("num"),
-                 c.cast("string").alias("txt"))
-        for n, c in text_parts.items()
-    ]
-    stacked = (
-        df.select(F.col(key), F.explode(F.array(*structs)).alias("_p"))
-        .select(key, "_p.part", "_p.num", "_p.txt")
-        .where(F.col("num").isNotNull() | F.col("txt").isNotNull())
-    )
-    counts = stacked.groupBy(key, "part", "num", "txt").agg(F.count(F.lit(1)).alias("_cnt"))
-    best = counts.groupBy(key, "part").agg(
-        F.min(F.struct((-F.col("_cnt")).alias("neg"), F.col("num"), F.col("txt"))).alias("_b")
-    )
-    return best.groupBy(key).agg(
-        *[F.max(F.when(F.col("part") == n, F.col("_b.num"))).cast("int").alias(n)
-          for n in numeric_parts],
-        *[F.max(F.when(F.col("part") == n, F.col("_b.txt"))).alias(n) for n in text_parts],
+    return df.groupBy(key).agg(
+        *[F.mode(c, deterministic=True).cast("int").alias(n) for n, c in numeric_parts.items()],
+        *[F.mode(c.cast("string"), deterministic=True).alias(n) for n, c in text_parts.items()],
     )
 
 
