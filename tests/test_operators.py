@@ -241,3 +241,20 @@ def test_commonest_values_of_a_key_move_once(spark):
     assert {tuple(r) for r in found.collect()} == {("a", 9, "Y"), ("b", None, None), (None, 3, "z")}
     plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_repeated_ids_are_found_without_moving_whole_rows(spark, monkeypatch):
+    rows = [("a", "x", None, 0.0), ("a", None, "x", 0.0), ("a", "x", None, -0.0), ("b", "x", "y", 1.0), ("b", "x", "y", 1.0), ("c", "x", "y", 1.0),
+            (None, None, None, None), (None, None, None, None), (None, None, None, 2.0), ("d", None, None, 1.0), ("D", None, None, 1.0)]
+    df = spark.createDataFrame(rows, "id string, s string, t string, amount double")
+    moved = []
+
+    def seen(frame, *args, **options):
+        moved.extend(frame.dtypes)
+        return count_rows(frame, *args, **options)
+
+    count_rows = prof.row_occurrences
+    monkeypatch.setattr(prof, "row_occurrences", seen)
+    assert {tuple(r) for r in prof.repeated_ids(df, "id").collect()} == {("a", 3, 2), ("b", 2, 1), (None, 3, 2)}
+    assert [kind for _, kind in moved] == ["string", "bigint", "int"]
+    assert prof.repeated_ids(df.limit(0), "id").collect() == []

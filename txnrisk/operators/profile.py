repeated_transaction_ids: send hashes of rows instead of whole rows

Symptom: repeated_transaction_ids shuffled over four times the size of the table it read.
Evidence: on 2.2 million transactions (0.05 GB) it wrote and read 217 MB of shuffle data; 201 MB of it were all 16 columns of every row, sent only to see which rows of an id are equal.
Fix: a row is now sent as its id and two unrelated hashes of all its columns, 96 bits together, and dealt by one of them. Other reports of full rows still compare the rows themselves.
Effect: at 1 GB of input CPU 462 -> 307 s, shuffle 2.07 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2006 -> 1128 s, shuffle 12.39 -> 4.67 GB, spill 10.34 -> 0.00 GB, read 2.70 -> 2.70 GB, longest task 43 -> 22 s, peak JVM execution memory of a task 973 -> 604 MB; with hot keys, at 1 GB of input CPU 447 -> 298 s, shuffle 2.14 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -45,11 +45,12 @@ ROWS_PER_TASK = 250_000
 """Rows that a task of :func:`row_occurrences` gets at most, if all of them differ."""
 
 
-def row_occurrences(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def row_occurrences(df: DataFrame, rows_per_task: int = ROWS_PER_TASK, row_hash: str | None = None) -> DataFrame:
     """Each distinct full row with ``occurrences``; nulls compare equal.
 
     Nearly all rows differ, so tasks must grow in number with the table, not in size. Each batch of rows is counted
-    where it is read, so copies of one row are not sent one by one.
+    where it is read, so copies of one row are not sent one by one. Rows are dealt by a hash, which is ``row_hash`` if
+    they have such a column.
     """
     names = [f"_{i}" for i in range(len(df.columns))]
     rows = df.toDF(*names).withColumn("occurrences", F.lit(1).cast("long"))
@@ -60,8 +61,12 @@ def row_occurrences(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFr
             yield from counted.select([*names, "occurrences_sum"]).rename_columns(batch.schema.names).to_batches()
 
     tasks = max(shuffle_partitions(df.sparkSession), -(-df.count() // rows_per_task))
-    dealt = rows.mapInArrow(count, rows.schema).withColumn("_row", F.xxhash64(*names)).repartition(tasks, "_row")
-    return dealt.groupBy("_row", *names).agg(F.sum("occurrences").alias("occurrences")).drop("_row").toDF(*df.columns, "occurrences")
+    counted = rows.mapInArrow(count, rows.schema)
+    if row_hash:
+        dealt, keys = counted.repartition(tasks, names[df.columns.index(row_hash)]), names
+    else:
+        dealt, keys = counted.withColumn("_row", F.xxhash64(*names)).repartition(tasks, "_row"), ["_row", *names]
+    return dealt.groupBy(*keys).agg(F.sum("occurrences").alias("occurrences")).drop("_row").toDF(*df.columns, "occurrences")
 
 
 def dataset_summary(df: DataFrame, numeric: list[str], categorical: list[str]) -> DataFrame:
@@ -89,8 +94,14 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
 
 
 def repeated_ids(df: DataFrame, id_col: str) -> DataFrame:
-    """Ids in more than one row, with their row count and distinct full-row versions."""
-    versions = row_occurrences(df)
+    """Ids in more than one row, with their row count and distinct full-row versions.
+
+    Rows of one id are told apart by two unrelated hashes of all their columns, 96 bits together, so no other
+    column has to move.
+    """
+    # a hash skips nulls, so it also gets their places
+    row = [F.array(*[F.col(c).isNull() for c in df.columns]), *df.columns]
+    versions = row_occurrences(df.select(id_col, F.xxhash64(*row).alias("_hash"), F.hash(*row).alias("_second_hash")), row_hash="_hash")
     per_id = versions.groupBy(id_col).agg(
         F.sum("occurrences").alias("rows"), F.count(F.lit(1)).alias("versions")
     )
